@@ -24,14 +24,15 @@ from recordmill.operators.projection import fill_name_default, fill_numeric_defa
 from recordmill.schema import NUMERIC_TEXT_FIELDS, QUOTED_TEXT_FIELDS, RECORD_FIELDS
 
 
-def clean_for_publish(df: DataFrame) -> DataFrame:
+def clean_for_publish(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean the record fields and derive ``Country`` and ``City``.
 
     Null figures become ``"0"`` and a null name ``""``; the name loses the
     special characters; Employees keeps its digits; Revenue, Siccode and
     Naicscode keep their digits plus the magnitude zeros.  Country and City
-    come from the original Headquarters.  Every column, input extras
-    included, is cast to text so the row can be encoded as a message.
+    come from the original Headquarters.  Every other column, input extras
+    included, is cast to text so the row can be encoded as a message; the
+    ``keep`` columns (such as arrival positions) pass through unchanged.
     """
     out = fill_name_default(fill_numeric_defaults(df, NUMERIC_TEXT_FIELDS))
     out = out.withColumns(
@@ -45,7 +46,7 @@ def clean_for_publish(df: DataFrame) -> DataFrame:
             "City": extract_city("Headquarters"),
         }
     )
-    return out.select(*[F.col(c).cast("string").alias(c) for c in out.columns])
+    return out.select(*keep, *[F.col(c).cast("string").alias(c) for c in out.columns if c not in keep])
 
 
 def encode_json(df: DataFrame, columns: list[str] | None = None, name: str = "value") -> DataFrame:
