@@ -13,6 +13,8 @@ one JSON object.  Two loads read messages:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,9 +134,23 @@ def rejection_reason() -> Column:
     )
 
 
+def observe_checks(checked: DataFrame, name: str = "record_checks") -> DataFrame:
+    """Record how many rows were checked and rejected, as observed metrics.
+
+    Besides reporting, the observation is where later filters on ``reason``
+    stop: Catalyst does not push predicates through it, so the body is
+    decoded once per message instead of once per rule that reads it.
+    """
+    return checked.observe(
+        f"{name}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("checked"),
+        F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+    )
+
+
 def check_messages(df: DataFrame) -> DataFrame:
     """Add ``fields`` and ``reason`` (null for an accepted message)."""
-    return with_fields(df).withColumn(REASON, rejection_reason())
+    return observe_checks(with_fields(df).withColumn(REASON, rejection_reason()), "message_checks")
 
 
 def typed_values(access: Access = MESSAGE) -> tuple[dict[str, Column], dict[str, Column]]:

@@ -122,7 +122,7 @@ def typed_patch_of_rows(rows: DataFrame) -> DataFrame:
     left out.
     """
     cleaned = clean_for_publish(rows.select(*RECORD_FIELDS, arrival().alias("_arrival")), keep=("_arrival",))
-    checked = cleaned.withColumn(msg.REASON, msg.typed_reason(msg.ROW))
+    checked = msg.observe_checks(cleaned.withColumn(msg.REASON, msg.typed_reason(msg.ROW)), "row_checks")
     changes = msg.typed_changes(checked, msg.ROW, order=F.col("_arrival"))
     return upsert.public_columns(upsert.patch_reduce(changes, KEY))
 
