@@ -111,7 +111,7 @@ def export_columns(rows: DataFrame) -> list[str]:
     """Column names of a workbook export: the record fields that occur, in
     record order, then the other header names in code point order.
 
-    Only the distinct header names reach the driver.
+    Only the distinct header names reach the Spark driver.
     """
     names = {r.name for r in rows.select(F.explode(F.map_keys("cells")).alias("name")).distinct().collect()}
     return [f for f in RECORD_FIELDS if f in names] + sorted(names - set(RECORD_FIELDS))

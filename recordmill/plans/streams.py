@@ -22,9 +22,9 @@ from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish, encode_json
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA, TYPED_COLUMNS
 from recordmill.sinks.tables import VersionedTable, append_batch, read_appended
-from recordmill.sinks.topics import file_topic_writer
+from recordmill.sinks.topics import file_topic_writer, publish_kafka
 from recordmill.sources.csv_files import relative_path, stream_csv_drops
-from recordmill.sources.topics import EARLIEST, LATEST, file_topic_stream
+from recordmill.sources.topics import EARLIEST, KAFKA_SCHEME, LATEST, topic_stream
 from recordmill.streaming import jobs
 from recordmill.streaming.runner import AVAILABLE_NOW, run_batches, with_trigger
 
@@ -152,8 +152,13 @@ def clean_and_publish(
     topic: str = COMPANY_TOPIC,
 ) -> DataFrame:
     """Stream the drops one file per batch, clean each row and publish it as a
-    JSON message without a key.  Returns the published bodies as text."""
+    JSON message without a key.  Returns the published bodies as text (read
+    back from a topic folder; a Kafka topic is not read back)."""
     values = cleaned_messages(_drops(spark, drops_dir))
+    if topic_dir.startswith(KAFKA_SCHEME):
+        writer = publish_kafka(values, topic_dir[len(KAFKA_SCHEME) :], topic, checkpoint).outputMode("update")
+        _wait(with_trigger(writer, trigger).start(), trigger)
+        return values.sparkSession.createDataFrame([], "value string")
     run_batches(values, file_topic_writer(topic_dir, topic), checkpoint, trigger, output_mode="update")
     return read_topic_values(spark, topic_dir)
 
@@ -173,9 +178,10 @@ def topic_scan(
     checkpoint: str,
     starting: str = EARLIEST,
     trigger: str = AVAILABLE_NOW,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Copy one topic's messages, undecoded, into a Parquet table."""
-    stream = file_topic_stream(spark, topic_dir, topic, starting, checkpoint)
+    stream = topic_stream(spark, topic_dir, topic, starting, checkpoint, max_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     _wait(with_trigger(writer, trigger).start(), trigger)
     return spark.read.parquet(out_dir)
@@ -183,7 +189,7 @@ def topic_scan(
 
 def start_topic_scan(spark: SparkSession, topic_dir: str, topic: str, out_dir: str, checkpoint: str, starting: str):
     """Start a topic copy with a timed trigger and return the running query."""
-    stream = file_topic_stream(spark, topic_dir, topic, starting, checkpoint)
+    stream = topic_stream(spark, topic_dir, topic, starting, checkpoint)
     writer = stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime="1 second").start()
 
@@ -196,10 +202,11 @@ def topic_to_table(
     checkpoint: str,
     starting: str = LATEST,
     trigger: str = AVAILABLE_NOW,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the record topic, decode the sixteen fields, cast keys leniently
     and replace-upsert by the INT Company_ID, counting rows per batch."""
-    stream = file_topic_stream(spark, topic_dir, RECORD_TOPIC, starting, checkpoint)
+    stream = topic_stream(spark, topic_dir, RECORD_TOPIC, starting, checkpoint, max_per_trigger)
     writer = jobs.replace_upsert_writer(
         table_root, msg.position, counts_root=counts_root, prepare=msg.fixed_load_rows
     )
@@ -218,10 +225,11 @@ def topic_to_table_and_index(
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
     summary: tuple[str, str] | None = None,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the company topic from the start: quarantine rejected messages,
     patch-upsert accepted ones by Company_ID and index every accepted message."""
-    stream = file_topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint)
+    stream = topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint, max_per_trigger)
     writer = jobs.typed_patch_writer(table_root, index_root, quarantine_root, summary)
     run_batches(stream, writer, checkpoint, trigger)
     return jobs.typed_table(table_root, spark)
@@ -235,17 +243,18 @@ def country_summary_stream(
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
     group: str = "Country",
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep a per-country summary of the patched company table up to date
     after every micro-batch of the company topic."""
-    stream = file_topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint)
+    stream = topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint, max_per_trigger)
     run_batches(stream, jobs.typed_patch_writer(table_root, summary=(group, summary_path)), checkpoint, trigger)
     return spark.read.parquet(summary_path)
 
 
 def index_append(spark: SparkSession, topic_dir: str, index_root: str, checkpoint: str) -> DataFrame:
     """Append every decodable company message to the history index."""
-    stream = file_topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint)
+    stream = topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint)
     run_batches(stream, jobs.index_writer(index_root), checkpoint)
     return read_appended(spark, index_root).select("topic", "partition", "offset", "doc")
 
