@@ -125,21 +125,20 @@ def index_writer(index_root: str) -> BatchFn:
     return write
 
 
-def row_writer(fn: Callable[[dict], None]):
-    """A ``writeStream.foreach`` writer calling ``fn(row_as_dict)`` for every row.
+def run_rows(stream: DataFrame, writer, checkpoint_dir: str, timeout_s: float = 600.0) -> None:
+    """Hand every row of ``stream`` to ``writer`` on the executors and wait.
 
-    Rows are handed over one partition at a time on the executors.
+    ``writer`` is a function of one Row, or an object with ``open(partition_id,
+    epoch_id)``, ``process(row)`` and ``close(error)`` (one instance per
+    partition and epoch), as ``DataStreamWriter.foreach`` takes.  The stream
+    is processed as far as it is available now.
     """
-
-    class Writer:
-        def open(self, partition_id, epoch_id):
-            return True
-
-        def process(self, row):
-            fn(row.asDict())
-
-        def close(self, error):
-            if error:
-                raise error
-
-    return Writer()
+    query = (
+        stream.writeStream.foreach(writer)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination(timeout_s)
+    if query.exception() is not None:
+        raise query.exception()
