@@ -46,14 +46,20 @@ def _drop_order():
 
 
 def csv_stream_scan(
-    spark: SparkSession, drops_dir: str, out_dir: str, checkpoint: str, trigger: str = AVAILABLE_NOW
+    spark: SparkSession,
+    drops_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    trigger: str = AVAILABLE_NOW,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read existing and newly arriving CSV drops into a Parquet table, each file once.
 
     The file sink commits through its own log, so together with the
-    checkpoint a restart neither skips nor repeats a file.
+    checkpoint a restart neither skips nor repeats a file.  Set
+    ``max_files_per_trigger`` to bound the size of a micro-batch.
     """
-    stream = _drops(spark, drops_dir, max_files=None).select(*DROP_COLUMNS)
+    stream = _drops(spark, drops_dir, max_files=max_files_per_trigger).select(*DROP_COLUMNS)
     writer = stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, trigger).start()
     _wait(query, trigger)
