@@ -325,3 +325,36 @@ TOPIC_TO_TABLE_COLUMNS = ("Id", "Company_ID") + tuple(f for f in RECORD_FIELDS i
 def topic_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the record-topic load: the final replace-upserted table."""
     return replace_record_table(_messages(spark, tables_dir, RECORD_TOPIC))
+
+
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped earlier than the message at the previous offset of
+    their topic partition, with how far back they are.
+
+    Each message is paired with its predecessor by an equi-join on
+    (topic, partition, offset - 1), so the work spreads by offset instead of
+    putting a whole topic partition into one window task.
+    """
+    # A message is identified by its position; redelivered copies count once.
+    position = ["topic", "partition", "offset"]
+    msgs = _messages(spark, tables_dir).select(*position, "timestamp").dropDuplicates(position)
+    previous = msgs.select(
+        "topic", "partition", (F.col("offset") + 1).alias("offset"), F.col("timestamp").alias("previous_timestamp")
+    )
+    paired = msgs.join(previous, ["topic", "partition", "offset"])
+    late = paired.where(F.col("timestamp") < F.col("previous_timestamp"))
+    seconds = (F.unix_micros("previous_timestamp") - F.unix_micros("timestamp")) / F.lit(1_000_000)
+    return late.select(
+        "topic", "partition", "offset", "timestamp", "previous_timestamp", seconds.alias("seconds_earlier")
+    )
+
+
+LATE_MESSAGES_SQL = """
+SELECT topic, partition, "offset", timestamp, previous_timestamp,
+       (epoch_us(previous_timestamp) - epoch_us(timestamp)) / 1000000.0 AS seconds_earlier
+FROM (SELECT *, lag(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset") AS previous_timestamp,
+             lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS previous_offset
+      FROM (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp
+            FROM topic_messages))
+WHERE previous_offset = "offset" - 1 AND timestamp < previous_timestamp
+"""
