@@ -51,8 +51,14 @@ def position() -> Column:
 
 
 def oldest_position() -> Column:
-    """A position that sorts before every message."""
-    return F.lit(None).cast(POSITION_TYPE)
+    """A position that sorts before every message: a struct whose fields are
+    null (nulls sort first).  The struct itself must not be null, since
+    ``max_by`` ignores rows whose ordering is null."""
+    return F.struct(
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+    )
 
 
 def field(name: str) -> Column:

@@ -17,7 +17,7 @@ from recordmill.operators import upsert
 from recordmill.operators.policy import FAIL, QUARANTINE, check_policy
 from recordmill.plans.records import strict_long_sql
 from recordmill.schema import KEY, RECORD_FIELDS, TYPED_COLUMNS
-from recordmill.tables import read_table
+from recordmill.tables import fresh_dir, read_table
 
 COMPANY_TOPIC = "company_data_new"
 RECORD_TOPIC = "lakh_data3"
@@ -270,13 +270,29 @@ def topic_to_table_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_patch_table(checked_company_messages(spark, tables_dir))
 
 
-def store_merge_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored company table patched with every accepted company message."""
+def merged_store(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored company table patched with every accepted company message,
+    and the rejected messages with their reasons."""
     stored = read_table(spark, tables_dir, "company_store").withColumns(
         {"Employees_raw": F.lit(None).cast("string"), "Revenue_raw": F.lit(None).cast("string")}
     )
     stored = stored.select(*[F.col(n).cast(t).alias(n) for n, t in TYPED_COLUMNS])
-    return typed_patch_table(checked_company_messages(spark, tables_dir), stored)
+    checked = checked_company_messages(spark, tables_dir)
+    return typed_patch_table(checked, stored), msg.rejected_messages(checked)
+
+
+def store_merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patch the stored company table with the company topic into a new table.
+
+    The merged table is written to ``<out_dir>/table`` (never over the stored
+    table it reads) and rejected messages to ``<out_dir>/quarantine``; the
+    merged table is returned as written.
+    """
+    target = out_dir or fresh_dir(spark, "store-merge")
+    merged, rejected = merged_store(spark, tables_dir)
+    merged.write.mode("overwrite").parquet(f"{target}/table")
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/table")
 
 
 def _typed_member_sql(name: str, kind: str) -> str:

@@ -52,3 +52,19 @@ def test_a_later_batch_with_older_messages_does_not_win(spark, scratch_dir):
     write(older, 1)
     row = jobs.typed_table(table, spark).first()
     assert (row.Id, row.Ticker, row.Website) == (2, "NEW", "w.example")
+
+
+def test_patching_a_stored_row_changes_only_carried_fields(spark):
+    from pyspark.sql import functions as F
+
+    from recordmill.operators import messages as msg
+    from recordmill.plans.messages import typed_patch_table
+    from recordmill.schema import TYPED_COLUMNS
+
+    values = {n: None for n, _ in TYPED_COLUMNS}
+    values.update(Company_ID=7, Id=1, Ticker="OLD", Website="w.example", Country="Norvania", City="Town", Employees=5)
+    stored = spark.createDataFrame([tuple(values[n] for n, _ in TYPED_COLUMNS)], ", ".join(f"{n} {t}" for n, t in TYPED_COLUMNS))
+    # Made-up message carrying a new ticker, an explicit null website and a new country only.
+    changes = _messages(spark, [{"Id": "2", "Company_ID": "7", "Ticker": "NEW", "Website": None, "Country": "Estmark"}])
+    row = typed_patch_table(msg.check_messages(changes), stored).where(F.col("Company_ID") == 7).first()
+    assert (row.Id, row.Ticker, row.Website, row.Country, row.City, row.Employees) == (2, "NEW", None, "Estmark", "Town", 5)

@@ -21,3 +21,20 @@ CASES = [
 def test_message_plan_matches_sql(spark, data_root, folder, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+def test_store_merge_keeps_untouched_companies_and_writes_apart(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.01"
+    merged = messages_module().store_merge_changes(spark, tables, scratch_dir)
+    stored = spark.read.parquet(f"{tables}/company_store.parquet")
+    touched = messages_module().topic_to_table_and_index(spark, tables).select("Company_ID")
+    untouched = stored.join(touched, "Company_ID", "left_anti")
+    cols = [c for c in stored.columns]
+    got = {tuple(r) for r in merged.join(untouched.select("Company_ID"), "Company_ID").select(*cols).collect()}
+    assert got == {tuple(r) for r in untouched.select(*cols).collect()}
+    assert merged.count() == stored.select("Company_ID").union(touched).distinct().count()
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() > 0
+
+
+def messages_module():
+    return m
