@@ -268,7 +268,7 @@ def remove_repeats(
     text_col: str = "text",
     min_length: int = 400,
     whole_characters: bool = False,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``docs`` with what is left of each text once all repeated passages are out.
 
