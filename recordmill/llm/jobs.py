@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordmill.llm.packing import pack_documents
 from recordmill.llm.repeats import remove_repeats
+from recordmill.llm.simhash import near_duplicates
 from recordmill.llm.token_matrix import token_matrix
 from recordmill.tables import read_table
 
@@ -33,3 +34,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), min_length=400)
     digest = F.sha2(F.coalesce("kept", F.lit("").cast("binary")), 256)
     return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), digest.alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the first document of its near-duplicate group."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
