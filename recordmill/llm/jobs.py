@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.llm.decontaminate import mark_contamination
 from recordmill.llm.packing import pack_documents
 from recordmill.llm.repeats import remove_repeats
 from recordmill.llm.simhash import near_duplicates
@@ -40,3 +41,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the first document of its near-duplicate group."""
     found = near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in 13-word passages of benchmark items, and of which items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = mark_contamination(docs, read_table(spark, tables_dir, "benchmark"), window=13, share=20)
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )
