@@ -6,17 +6,24 @@ small columns (counts, places, digests) from which a run can be checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.llm.decontaminate import mark_contamination
+from recordmill.llm.language import fit_language, predict_language
 from recordmill.llm.packing import pack_documents
+from recordmill.llm.quality import fit_quality, score_quality
 from recordmill.llm.repeats import remove_repeats
 from recordmill.llm.simhash import near_duplicates
 from recordmill.llm.token_matrix import token_matrix
 from recordmill.tables import read_table
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """Which of ``folds`` parts a row belongs to, by the CRC-32 of its id as text; fold 0 for null."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"))
@@ -51,3 +58,24 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated"
     )
+
+
+# Documents scored lower are of poor quality.
+GOOD = 0.3
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score of each document, learned from labels outside fold 0 of 5."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    scored = score_quality(docs, fit_quality(docs, labels))
+    predicted = (F.col("score") >= GOOD).cast("int").alias("predicted")
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", predicted)
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from those outside fold 2 of 4."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_language(docs.where(fold("doc_id", 4) != 2).select("text", "lang"))
+    found = predict_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
