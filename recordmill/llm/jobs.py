@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.llm.decontaminate import mark_contamination
+from recordmill.llm.embeddings import near_vectors
 from recordmill.llm.language import fit_language, predict_language
 from recordmill.llm.packing import pack_documents
 from recordmill.llm.quality import fit_quality, score_quality
 from recordmill.llm.repeats import remove_repeats
+from recordmill.llm.shards import assign_shards
 from recordmill.llm.simhash import near_duplicates
 from recordmill.llm.token_matrix import token_matrix
+from recordmill.llm.warc import read_warc, write_warc
 from recordmill.tables import read_table
 
 
@@ -79,3 +82,31 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_language(docs.where(fold("doc_id", 4) != 2).select("text", "lang"))
     found = predict_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 8 shards of nearly equal bytes, split by length and source."""
+    docs = read_table(spark, tables_dir, "documents")
+    by = {"length": F.octet_length("text"), "source": F.crc32(F.col("source").cast("binary"))}
+    placed = assign_shards(docs, by, shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, with the digests of what was read."""
+    records = read_warc(write_warc(read_table(spark, tables_dir, "pages"), least=100))
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each embedding, how many others have a cosine of 0.95 or more with it, and the first of its group."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordmill.llm.sampling import thinned
+
 WINDOW = 48
 SPACE = 32
 # Windows that a task reads side by side.
@@ -134,7 +136,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     text, chosen = F.col(text_col), F.xxhash64(text_col)
     place = F.pmod(chosen, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
-    usable = docs.where(F.col(lang_col).isNotNull() & F.regexp_like(text, F.lit(r"\p{L}")))
+    usable = thinned(docs.where(F.col(lang_col).isNotNull()), chosen, most).where(F.regexp_like(text, F.lit(r"\p{L}")))
     sample = usable.select(F.col(lang_col).alias("lang"), F.substring(text, place, WINDOW).alias("part"), chosen.alias("hash"))
     rows = sample.orderBy("hash", "lang").limit(most).collect()
     languages = sorted({r.lang for r in rows})

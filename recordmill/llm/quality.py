@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordmill.llm.sampling import thinned
+
 STATISTICS = (
     "bytes", "words", "word bytes", "upper", "lower", "digits", "marks", "spaces", "non-ASCII", "commonest mark",
     "distinct words", "short words", "marked words", "commonest word", "lines", "distinct lines", "line bytes", "sentences",
@@ -114,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     their id.  Rows with a null id or label teach nothing.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("_id"), "_label").limit(most))
+    sample = F.broadcast(thinned(known, F.xxhash64("_id"), most).orderBy(F.xxhash64("_id"), "_label").limit(most))
     rows = docs.join(sample, F.col(id_col) == F.col("_id")).select(text_col, "_label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
