@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Words remembered by one task; the store starts afresh beyond it.
+# Words that a process remembers; those met first are mostly the common ones.
 WORD_CACHE = 400_000
 
 
@@ -35,23 +36,28 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
-        for text in texts:
-            words = (text or "").replace("\n", " ").split(" ")
-            missing = list({w for w in words if w not in self.known})
-            if missing:
-                if len(self.known) > WORD_CACHE:
-                    self.known.clear()
-                    missing = list(set(words))
-                encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-                self.known.update((w, tuple(e.ids)) for w, e in zip(missing, encoded))
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list({w for words in split for w in words if w not in self.known})
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((w, tuple(e.ids)) for w, e in zip(new, encoded))
+        for words in split:
             yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.uint32)
+        if len(self.known) > WORD_CACHE:
+            for w in new:
+                del self.known[w]
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that words stay known."""
+    return WordEncoder(path)
 
 
 def encoded_documents(
     batches: Iterator[pa.RecordBatch], path: str, end_id: int, block_tokens: int
 ) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Blocks of (document ids, token ids with ``end_id`` last), each of about ``block_tokens``."""
-    encode = WordEncoder(path)
+    encode = shared_encoder(path)
     keys, ids, held = [], [], 0
     for batch in batches:
         for rows in (batch.slice(i, 128) for i in range(0, batch.num_rows, 128)):
