@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Words that a process remembers; those met first are mostly the common ones.
-WORD_CACHE = 400_000
+WORD_CACHE = 700_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -32,16 +32,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in self.known})
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, tuple(e.ids)) for w, e in zip(new, encoded))
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
         for words in split:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.uint32)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
         if len(self.known) > WORD_CACHE:
             for w in new:
                 del self.known[w]
