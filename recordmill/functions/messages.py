@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Parser options shared by the decoders: JSON as the standard defines it,
-# so single-quoted strings are malformed.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+# so single-quoted strings and NaN are malformed.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-# A body holds one JSON object when, apart from JSON white space, it starts
-# with "{" and ends with "}".  The parser itself accepts trailing text after
-# a complete object, so this guard keeps such bodies out.
-_OBJECT_SHAPE = "^[ \\t\\n\\r]*\\{[\\s\\S]*\\}[ \\t\\n\\r]*\\z"
+# The parser stops at the end of an object and ignores what follows.  So a body
+# is parsed as the first of two array elements, and holds exactly one object
+# if it starts like one and the array ends with the second element, this one.
+_LAST = "_last"
+_STARTS_OBJECT = "^[ \\t\\n\\r]*\\{"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,15 +39,21 @@ def utf8_valid(c: Column | str) -> Column:
     return F.is_valid_utf8(body_text(c))
 
 
+def _only_object(text: Column, kind: T.DataType) -> Column:
+    """The one object of ``text`` as ``kind``, a map or a struct with the field _last; else null."""
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}":"1"}}]'))
+    parsed = F.when(text.rlike(_STARTS_OBJECT), F.from_json(pair, T.ArrayType(kind), JSON_OPTIONS))
+    whole = lambda p: F.when((F.size(p) == 2) & (p[1][_LAST] == "1"), p[0])
+    return F.transform(F.array(parsed), whole)[0]  # names the result, so that it is parsed once
+
+
 def decode_map(text: Column | str) -> Column:
     """Parse a JSON object into a map keeping every member.
 
     A JSON null gives a null value (the key stays present), a string its text,
     any other value its JSON text.  Malformed text or a non-object gives null.
     """
-    text = _col(text)
-    parsed = F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    return F.when(text.rlike(_OBJECT_SHAPE), parsed)
+    return _only_object(_col(text), T.MapType(T.StringType(), T.StringType()))
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -61,7 +68,5 @@ def decode_fixed(text: Column | str, schema: T.StructType) -> Column:
     a missing member or JSON null gives null, a non-string value its JSON
     text.  A null, malformed or non-object body gives a struct of nulls.
     """
-    text = _col(text)
-    parsed = F.when(text.rlike(_OBJECT_SHAPE), F.from_json(text, schema, JSON_OPTIONS))
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(parsed, empty)
+    parsed = _only_object(_col(text), T.StructType([*schema.fields, T.StructField(_LAST, T.StringType())]))
+    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])

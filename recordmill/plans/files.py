@@ -54,8 +54,7 @@ FROM workbooks GROUP BY 1 HAVING count(*) > 1
 
 
 def _header_line(content: Column) -> Column:
-    head = F.substring(content, 1, 1 << 16).cast("string")
-    line = F.regexp_extract(head, "^([^\\r\\n]*)", 1)
+    line = F.regexp_extract(content.cast("string"), "^([^\\r\\n]*)", 1)
     return F.regexp_replace(line, "^\\x{FEFF}", "")
 
 

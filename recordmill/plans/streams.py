@@ -26,7 +26,7 @@ from recordmill.sinks.topics import file_topic_writer, publish_kafka
 from recordmill.sources.csv_files import relative_path, stream_csv_drops
 from recordmill.sources.topics import EARLIEST, KAFKA_SCHEME, LATEST, topic_stream
 from recordmill.streaming import jobs
-from recordmill.streaming.runner import AVAILABLE_NOW, run_batches, with_trigger
+from recordmill.streaming.runner import AVAILABLE_NOW, finish, run_batches, with_trigger
 
 COMPANY_TOPIC = "company_data_new"
 RECORD_TOPIC = "lakh_data3"
@@ -62,20 +62,10 @@ def csv_stream_scan(
     stream = _drops(spark, drops_dir, max_files=max_files_per_trigger).select(*DROP_COLUMNS)
     writer = stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     query = with_trigger(writer, trigger).start()
-    _wait(query, trigger)
+    finish(query, trigger)
     return spark.read.parquet(out_dir)
 
 
-def _wait(query, trigger: str, timeout_s: float = 600.0) -> None:
-    if trigger == AVAILABLE_NOW:
-        query.awaitTermination(timeout_s)
-    else:
-        query.processAllAvailable()
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def file_rate_limit(spark: SparkSession, drops_dir: str, log_root: str, checkpoint: str) -> DataFrame:
     """One CSV file per micro-batch, oldest first: which file each batch took.
 
@@ -163,7 +153,7 @@ def clean_and_publish(
     values = cleaned_messages(_drops(spark, drops_dir))
     if topic_dir.startswith(KAFKA_SCHEME):
         writer = publish_kafka(values, topic_dir[len(KAFKA_SCHEME) :], topic, checkpoint).outputMode("update")
-        _wait(with_trigger(writer, trigger).start(), trigger)
+        finish(with_trigger(writer, trigger).start(), trigger)
         return values.sparkSession.createDataFrame([], "value string")
     run_batches(values, file_topic_writer(topic_dir, topic), checkpoint, trigger, output_mode="update")
     return read_topic_values(spark, topic_dir)
@@ -189,7 +179,7 @@ def topic_scan(
     """Copy one topic's messages, undecoded, into a Parquet table."""
     stream = topic_stream(spark, topic_dir, topic, starting, checkpoint, max_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    _wait(with_trigger(writer, trigger).start(), trigger)
+    finish(with_trigger(writer, trigger).start(), trigger)
     return spark.read.parquet(out_dir)
 
 
@@ -218,6 +208,8 @@ def topic_to_table(
     )
     run_batches(stream, writer, checkpoint, trigger)
     latest = VersionedTable(spark, table_root).latest()
+    if latest is None:  # no message yet
+        latest = msg.fixed_load_rows(spark.createDataFrame([], TOPIC_SCHEMA))
     columns = ("Id", "Company_ID") + tuple(f for f in RECORD_FIELDS if f not in ("Id", "Company_ID"))
     return latest.select(*columns)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -123,6 +124,10 @@ def workbook_records(content: bytes) -> list[tuple[int, list[tuple[str, str | No
     return [(n, [(name, cells.get(c)) for c, name in sorted(header.items())]) for n, cells in rows[1:]]
 
 
+# Damaged, encrypted or otherwise unsupported packages.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError, KeyError, IndexError, ET.ParseError)
+
+
 def _reader(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
@@ -135,32 +140,13 @@ def _reader(batches: Iterator) -> Iterator:
         ]
     )
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        out_path, out_row, out_cells, out_err = [], [], [], []
-        for i, path in enumerate(paths):
+        for path, content in zip(batch.column("path"), batch.column("content")):
             try:
-                records = workbook_records(contents[i].as_py() or b"")
-            except (zipfile.BadZipFile, ValueError, KeyError, ET.ParseError, IndexError) as exc:
-                out_path.append(path)
-                out_row.append(None)
-                out_cells.append(None)
-                out_err.append(f"{type(exc).__name__}: {exc}")
-                continue
-            for number, cells in records:
-                out_path.append(path)
-                out_row.append(number)
-                out_cells.append(cells)
-                out_err.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(out_path, pa.string()),
-                pa.array(out_row, pa.int32()),
-                pa.array(out_cells, pa.map_(pa.string(), pa.string())),
-                pa.array(out_err, pa.string()),
-            ],
-            schema=schema,
-        )
+                rows = [(path.as_py(), n, cells, None) for n, cells in workbook_records(content.as_py() or b"")]
+            except UNREADABLE as exc:
+                rows = [(path.as_py(), None, None, f"{type(exc).__name__}: {exc}")]
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
@@ -168,7 +154,8 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
 
     Entries that cannot be read give one row with ``error`` set and no cells.
     """
-    return files.select("path", "content").mapInArrow(_reader, WORKBOOK_ROW_SCHEMA)
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path", "content").repartition(tasks, "path").mapInArrow(_reader, WORKBOOK_ROW_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.sinks.tables import VersionedTable, append_batch, overwrite_snapshot
 from recordmill.schema import KEY, RECORD_FIELDS, TYPED_COLUMNS
+from recordmill.streaming.runner import finish
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -125,7 +126,7 @@ def index_writer(index_root: str) -> BatchFn:
     return write
 
 
-def run_rows(stream: DataFrame, writer, checkpoint_dir: str, timeout_s: float = 600.0) -> None:
+def run_rows(stream: DataFrame, writer, checkpoint_dir: str, timeout_s: float | None = None) -> None:
     """Hand every row of ``stream`` to ``writer`` on the executors and wait.
 
     ``writer`` is a function of one Row, or an object with ``open(partition_id,
@@ -139,6 +140,4 @@ def run_rows(stream: DataFrame, writer, checkpoint_dir: str, timeout_s: float =
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s=timeout_s)

@@ -37,20 +37,31 @@ def start_batches(
     return with_trigger(writer, trigger).start()
 
 
+def finish(query: StreamingQuery, trigger: str = AVAILABLE_NOW, timeout_s: float | None = None) -> None:
+    """Wait until ``query`` has processed what is available, then leave it stopped.
+
+    With ``timeout_s``, a query that takes longer is stopped and TimeoutError
+    is raised; what it has committed stays, and a restart goes on from there.
+    """
+    if trigger != AVAILABLE_NOW:
+        query.processAllAvailable()
+        query.stop()
+    elif timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream had not finished after {timeout_s} s")
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_batches(
     stream: DataFrame,
     fn: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     trigger: str = AVAILABLE_NOW,
     output_mode: str = "update",
-    timeout_s: float = 600.0,
+    timeout_s: float | None = None,
 ) -> None:
     """Start a micro-batch job and wait until it has processed what is available."""
-    query = start_batches(stream, fn, checkpoint_dir, trigger, output_mode)
-    if trigger == AVAILABLE_NOW:
-        query.awaitTermination(timeout_s)
-    else:
-        query.processAllAvailable()
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(start_batches(stream, fn, checkpoint_dir, trigger, output_mode), trigger, timeout_s)
