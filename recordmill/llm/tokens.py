@@ -13,6 +13,7 @@ import pyarrow as pa
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Words that a process remembers; those met first are mostly the common ones.
 WORD_CACHE = 700_000
+END_MARKS = "!#$%&*,.:;?"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -20,8 +21,16 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def _parts(word: str) -> tuple[str, str]:
+    """The word in lower case (if ASCII) and the marks at its end, which are tokens of their own."""
+    bare = word.rstrip(END_MARKS)
+    if not bare[-1:].isalnum():
+        bare = word
+    return bare.lower() if bare.isascii() else bare, word[len(bare) :]
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across white space.
+    """Encodes texts with a tokenizer that ignores case and joins neither words nor words and marks.
 
     Such a tokenizer gives a text the ids of its space-separated words in
     order, so each new word is encoded once and looked up from then on.
@@ -37,13 +46,15 @@ class WordEncoder:
     def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
+        new = {w: _parts(w) for words in split for w in words if w not in self.known}
+        pieces = list({p for parts in new.values() for p in parts if p not in self.known})
+        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, encoded))
+        self.known.update([(w, self.known[word] + self.known[marks]) for w, (word, marks) in new.items()])
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
         if len(self.known) > WORD_CACHE:
-            for w in new:
+            for w in {*new, *pieces}:
                 del self.known[w]
 
 
