@@ -148,21 +148,11 @@ FROM c GROUP BY topic, partition
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bodies delivered two or more times in a topic, byte for byte.
 
-    Candidates are found by a 64-bit hash first, so the wide shuffle moves
-    hashes, not bodies; only bodies whose hash repeats are then grouped by
-    their exact bytes, which also rules out hash collisions.
+    Repeats within a task are counted there, so a much-repeated body is
+    shuffled once per task.
     """
-    bodies = _messages(spark, tables_dir).where(F.col("value").isNotNull()).select("topic", "value")
-    hashed = bodies.withColumn("h", F.xxhash64("value"))
-    repeated = (
-        hashed.groupBy("topic", "h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("topic", "h")
-    )
-    candidates = hashed.join(repeated, ["topic", "h"], "left_semi")
-    return (
-        candidates.groupBy("topic", "value")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    bodies = _messages(spark, tables_dir).where(F.col("value").isNotNull())
+    return bodies.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 DUPLICATE_MESSAGES_SQL = """
