@@ -285,6 +285,30 @@ def store_merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{target}/table")
 
 
+def store_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field, how many stored companies the company topic would set, change or erase.
+
+    Compares the stored table with the merged one, which is not written.
+    Text kept in place of a number counts as the field's value.
+    """
+    store = read_table(spark, tables_dir, "company_store")
+    merged, _ = merged_store(spark, tables_dir)
+    fields = [c for c in store.columns if c != KEY]
+    pairs = store.alias("old").join(merged.alias("new"), KEY)
+    counts = []
+    for f in fields:
+        before, after = F.col(f"old.{f}").cast("string"), F.col(f"new.{f}").cast("string")
+        if f"{f}_raw" in merged.columns:
+            after = F.coalesce(after, F.col(f"new.{f}_raw"))
+        kinds = {
+            "newly_set": before.isNull() & after.isNotNull(),
+            "changed": before != after,
+            "erased": before.isNotNull() & after.isNull(),
+        }
+        counts.append(F.struct(F.lit(f).alias("field"), *(F.count_if(c).alias(n) for n, c in kinds.items())))
+    return pairs.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
+
+
 def _typed_member_sql(name: str, kind: str) -> str:
     if name == "Id":
         return strict_long_sql(_member("Id"))
