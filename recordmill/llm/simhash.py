@@ -7,7 +7,8 @@ Fingerprints within a distance cannot differ more than that in their numbers
 of set bits.  A tile therefore holds the fingerprints with the same numbers of
 set bits in each 16-bit quarter, and only tiles whose numbers differ by no
 more than the distance in all are compared: about one pair of tiles in twenty
-by weight.
+by weight.  A tile that outgrows a task is cut, and each part meets each part
+of its partners in a group of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 QUARTERS = 4
 # Fingerprints that one task holds at a time, those lent by other tiles included.
 TASK_ROWS = 500_000
+# Fingerprints in one part of a tile.
+PART_ROWS = 125_000
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -62,41 +65,61 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> D
     return docs.select(id_col, text_col).mapInArrow(scan, schema)
 
 
-def near_links(unique: DataFrame, distance: int) -> DataFrame:
+def near_links(unique: DataFrame, distance: int, part_rows: int = PART_ROWS) -> DataFrame:
     """Links a-b that connect all rows of ``unique`` (node, bits) within ``distance`` bits.
 
     Of the pairs inside a group only as many are returned as connect it.
     """
     steps = [s for s in product(range(-distance, distance + 1), repeat=QUARTERS) if sum(map(abs, s)) <= distance]
-    lent = [s for s in steps if s > (0,) * QUARTERS]  # of two tiles, one lends to the other
+    lent = [s for s in steps if s >= (0,) * QUARTERS]  # of two tiles, one lends to the other; each also meets itself
     counts = [F.bit_count(F.shiftrightunsigned("bits", 16 * q).bitwiseAND(F.lit(0xFFFF))) for q in range(QUARTERS)]
     place = sum((c.cast("int") * 64**q for q, c in enumerate(counts)), F.lit(0))
-    shifts = F.array(*(F.lit(sum(d * 64**q for q, d in enumerate(s))) for s in [(0,) * QUARTERS, *lent]))
-    buckets = max(64, unique.count() * (len(lent) + 1) // TASK_ROWS)
+    shift = F.explode(F.array(*(F.lit(sum(d * 64**q for q, d in enumerate(s))) for s in lent))).alias("shift")
+    tile = (F.col("own") + F.col("shift")).alias("tile")
+
+    # Into how many parts each tile's own rows are cut, and all rows that they meet.
+    # There are 17^4 tiles at most, so the table can be sent to every task.
+    sizes = unique.groupBy(place.alias("own")).agg(F.count("*").alias("n")).select("n", "own", shift).groupBy(tile)
+    sizes = sizes.agg(F.sum(F.when(F.col("shift") == 0, F.col("n"))).alias("home"), F.sum("n").alias("met")).where("home is not null")
+    parts = [F.ceil(F.col(c) / part_rows).cast("int").alias(f"{c}_parts") for c in ("home", "met")]
+    sizes = sizes.select("*", *parts)
+    rows = sizes.agg(F.sum(F.col("home") * F.col("met_parts") + F.col("met") * F.col("home_parts"))).first()[0] or 0
+    buckets = max(64, rows // TASK_ROWS)
+
+    def group(home_part: Column, met_part: Column, home: bool) -> Column:
+        return F.struct(F.xxhash64("tile", home_part, met_part).alias("group"), F.lit(home).alias("home"))
+
+    every = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    home_part = F.pmod(F.xxhash64("node"), F.col("home_parts")).cast("int")
+    met_part = F.pmod(F.xxhash64("node"), F.col("met_parts")).cast("int")
+    as_home = F.when(F.col("shift") == 0, F.transform(every("met_parts"), lambda m: group(home_part, m, True)))
+    as_met = F.transform(every("home_parts"), lambda h: group(h, met_part, False))
     dealt = (
         unique.select("node", "bits", place.alias("own"))
-        .select("node", "bits", "own", F.explode(shifts).alias("shift"))
-        .select("node", "bits", (F.col("own") + F.col("shift")).alias("tile"), (F.col("shift") == 0).alias("home"))
-        .withColumn("bucket", F.pmod(F.xxhash64("tile"), F.lit(buckets)).cast("int"))
+        .select("node", "bits", "own", shift)
+        .select("node", "bits", "shift", tile)
+        .join(F.broadcast(sizes), "tile")
+        .select("node", "bits", F.explode(F.when(F.col("shift") == 0, F.concat(as_home, as_met)).otherwise(as_met)).alias("in"))
+        .select("node", "bits", "in.*", F.pmod("in.group", F.lit(buckets)).cast("int").alias("bucket"))
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        node, bits, tile, home = (table.column(c).to_numpy() for c in ("node", "bits", "tile", "home"))
-        order = np.lexsort((~home, tile))  # tile by tile, its own rows first
-        node, bits, home = node[order], bits[order].astype(np.uint64), home[order]
-        edges = np.flatnonzero(np.diff(tile[order], prepend=-(1 << 30), append=1 << 30))
+        node, bits, group, home = (table.column(c).to_numpy() for c in ("node", "bits", "group", "home"))
+        order = np.lexsort((~home, group))  # group by group, the tile's own rows first
+        node, bits, home, group = node[order], bits[order].view(np.uint64), home[order], group[order]
+        edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
         found = [(np.empty(0, np.int64),) * 2]
         for start, end in zip(edges, edges[1:]):
-            own = start + int(home[start:end].sum())
-            for i in range(start, own, 256):
-                mine = bits[i : min(i + 256, own), None]
-                for j in range(i, end, 8192):
-                    near = np.bitwise_count(mine ^ bits[None, j : min(j + 8192, end)]) <= distance
-                    a, b = np.nonzero(near)
-                    if len(a) > len(mine) or i != j:
-                        found.append(_fewest(a + i, b + j))
+            met = start + int(home[start:end].sum())
+            for i in range(start, met, 256):
+                mine = bits[i : min(i + 256, met), None]
+                for j in range(met, end, 8192):
+                    a, b = np.nonzero(np.bitwise_count(mine ^ bits[None, j : min(j + 8192, end)]) <= distance)
+                    a, b = node[a + i], node[b + j]
+                    if (a != b).any():
+                        found.append(_fewest(a, b))
         a, b = _fewest(*(np.concatenate(x) for x in zip(*found)))
-        return pa.table({"a": node[a], "b": node[b]})
+        return pa.table({"a": a, "b": b})
 
     return dealt.groupBy("bucket").applyInArrow(compare, "a long, b long")
 

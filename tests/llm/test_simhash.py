@@ -59,13 +59,14 @@ def test_groups_match_all_pairs(spark):
     assert sorted((r.component_id or 0) for r in got if r.doc_id is None) == [0, want[997]]
 
 
-def test_links_connect_all_near_fingerprints(spark):
+@pytest.mark.parametrize("part_rows", [125_000, 3])
+def test_links_connect_all_near_fingerprints(spark, part_rows):
     rng = np.random.default_rng(6)
     bits = rng.integers(-(2**63), 2**63, 150)
     near = [b ^ np.int64(sum(1 << int(k) for k in set(rng.integers(0, 63, rng.integers(1, 5))))) for b in np.repeat(bits, 4)]
     rows = list(enumerate({int(x) for x in [*bits, *near]}))
     links = [(a, b) for a, x in rows for b, y in rows if a < b and ((x ^ y) % 2**64).bit_count() <= 3]
-    found = [tuple(r) for r in near_links(spark.createDataFrame(rows, "node long, bits long"), 3).collect()]
+    found = [tuple(r) for r in near_links(spark.createDataFrame(rows, "node long, bits long"), 3, part_rows).collect()]
     nodes = [n for n, _ in rows]
     assert groups(nodes, found) == groups(nodes, links)
 
