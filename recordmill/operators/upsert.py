@@ -1,8 +1,7 @@
 """Keyed upserts: replace (a later row sets every field) and patch (a later row
 sets only the fields it carries).
 
-Both are one hash-partitioned aggregation by key, never a per-key sort of the
-raw rows.  ``max_by`` is a combinable aggregate, so Spark reduces each key
+Both are one hash-partitioned aggregation by key.  ``max_by`` is a combinable aggregate, so Spark reduces each key
 inside every map task before the shuffle: a key that holds a third of all
 rows still leaves each task as one row, and the reduce side of the shuffle
 sees at most one row per key per map task.
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = "_order"
+ROWS = "_rows"
 AT_PREFIX = "_at_"
 
 
@@ -31,29 +31,30 @@ def at(field: str) -> str:
 
 
 def _public(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c != ORDER and not c.startswith(AT_PREFIX)]
+    return [c for c in df.columns if c not in (ORDER, ROWS) and not c.startswith(AT_PREFIX)]
 
 
 # ----------------------------------------------------------------- replace
 
 
 def replace_changes(df: DataFrame, key: str, fields: Sequence[str], order: Column) -> DataFrame:
-    """Shape rows as replace-upsert changes: key, fields and their arrival position."""
-    return df.select(F.col(key), *[F.col(f) for f in fields if f != key], order.alias(ORDER))
+    """Shape rows as replace-upsert changes: key, fields, their arrival position and a count of 1."""
+    values = [F.col(f) for f in fields if f != key]
+    return df.select(F.col(key), *values, order.alias(ORDER), F.lit(1).cast("bigint").alias(ROWS))
 
 
 def replace_reduce(changes: DataFrame, key: str) -> DataFrame:
     """One row per key: the fields of the key's last row by ``_order``, nulls included.
 
     All null keys form one key.  The output keeps ``_order`` so it can be
-    stored and merged again.
+    stored and merged again, and counts the key's rows in ``_rows``.
     """
-    fields = [c for c in changes.columns if c not in (key, ORDER)]
+    fields = [c for c in changes.columns if c not in (key, ORDER, ROWS)]
     last = F.max_by(F.struct(*fields), F.col(ORDER))
     return (
         changes.groupBy(key)
-        .agg(last.alias("_last"), F.max(ORDER).alias(ORDER))
-        .select(key, *[F.col("_last." + f).alias(f) for f in fields], ORDER)
+        .agg(last.alias("_last"), F.max(ORDER).alias(ORDER), F.sum(ROWS).alias(ROWS))
+        .select(key, *[F.col("_last." + f).alias(f) for f in fields], ORDER, ROWS)
     )
 
 

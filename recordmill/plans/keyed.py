@@ -17,7 +17,8 @@ from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish
 from recordmill.plans.records import strict_long_sql
 from recordmill.schema import KEY, RECORD_FIELDS
-from recordmill.tables import read_table
+from recordmill.streaming.jobs import patched_table, replaced_table
+from recordmill.tables import fresh_dir, read_table
 
 # Arrival position of a parsed CSV row.
 ARRIVAL = ("file_time", "source_file", "line_no")
@@ -36,23 +37,23 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ upserts
 
 
-def replace_table(rows: DataFrame) -> DataFrame:
-    """Replace-upsert of rows by Company_ID text: each key's last row, nulls included."""
-    changes = upsert.replace_changes(rows, KEY, RECORD_FIELDS, arrival())
-    return upsert.replace_reduce(changes, KEY).select(*RECORD_FIELDS)
+def replace_changes(rows: DataFrame) -> DataFrame:
+    """Rows as changes that set every field of their Company_ID text, nulls included."""
+    return upsert.replace_changes(rows, KEY, RECORD_FIELDS, arrival())
 
 
-def patch_table(rows: DataFrame) -> DataFrame:
-    """Patch-upsert of rows by Company_ID text: each field's last non-null value."""
+def patch_changes(rows: DataFrame) -> DataFrame:
+    """Rows as changes that set the non-null fields of their Company_ID text."""
     values = {f: F.col(f) for f in VALUE_FIELDS}
     present = {f: F.col(f).isNotNull() for f in VALUE_FIELDS}
-    changes = upsert.patch_changes(rows, KEY, values, present, arrival())
-    return upsert.public_columns(upsert.patch_reduce(changes, KEY)).select(*RECORD_FIELDS)
+    return upsert.patch_changes(rows, KEY, values, present, arrival())
 
 
-def upsert_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final keyed table when every CSV row replaces all fields of its company."""
-    return replace_table(_rows(spark, tables_dir))
+def upsert_replace(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """A stored keyed table after every CSV row has replaced all fields of its company."""
+    table = replaced_table(spark, table_root or fresh_dir(spark, "replaced-companies"))
+    table.apply(replace_changes(_rows(spark, tables_dir)), 0)
+    return table.read().select(*RECORD_FIELDS)
 
 
 UPSERT_REPLACE_SQL = f"""
@@ -62,9 +63,11 @@ SELECT {", ".join(RECORD_FIELDS)} FROM (
 """
 
 
-def upsert_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final keyed table when every CSV row sets only its non-null fields."""
-    return patch_table(_rows(spark, tables_dir))
+def upsert_patch(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """A stored keyed table after every CSV row has set its non-null fields."""
+    table = patched_table(spark, table_root or fresh_dir(spark, "patched-companies"))
+    table.apply(patch_changes(_rows(spark, tables_dir)), 0)
+    return table.read().select(*RECORD_FIELDS)
 
 
 def _last_present(f: str, order: str = _ORDER_SQL) -> str:

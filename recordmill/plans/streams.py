@@ -21,7 +21,7 @@ from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish, encode_json
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA
-from recordmill.sinks.tables import VersionedTable, append_batch, read_appended
+from recordmill.sinks.tables import append_batch, read_appended
 from recordmill.sinks.topics import file_topic_writer, publish_kafka
 from recordmill.sources.csv_files import relative_path, stream_csv_drops
 from recordmill.sources.topics import EARLIEST, KAFKA_SCHEME, LATEST, topic_stream
@@ -105,32 +105,30 @@ def load_incremental(
     spark: SparkSession,
     drops_dir: str,
     table_root: str,
-    counts_root: str,
     checkpoint: str,
     trigger: str = AVAILABLE_NOW,
 ) -> DataFrame:
     """Stream the drops one file per batch and replace-upsert them by Company_ID text.
 
-    Rows apply in arrival order (file time, path, position in file); the
-    number of rows upserted is recorded per batch.
+    Rows apply in arrival order (file time, path, position in file).
     """
-    writer = jobs.replace_upsert_writer(table_root, _drop_order, counts_root=counts_root)
-    run_batches(_drops(spark, drops_dir), writer, checkpoint, trigger)
-    latest = VersionedTable(spark, table_root).latest()
+    run_batches(_drops(spark, drops_dir), jobs.replace_upsert_writer(table_root, _drop_order), checkpoint, trigger)
+    latest = jobs.replaced_table(spark, table_root).read()
     if latest is None:
         return spark.createDataFrame([], ", ".join(f"{f} string" for f in RECORD_FIELDS))
     return latest.select(*RECORD_FIELDS)
 
 
-def rows_written(spark: SparkSession, counts_root: str) -> DataFrame:
-    """Rows upserted per micro-batch with the running total.
+def rows_written(spark: SparkSession, table_root: str) -> DataFrame:
+    """Rows upserted per micro-batch into a replaced table, with the running total.
 
-    The log has one row per batch, so the total is a window over the batch
-    ids of that small table.
+    Counted from the stored changes, so a retried batch counts once.  The
+    total is a window over one row per batch.
     """
-    counts = read_appended(spark, counts_root, "batch_id bigint, rows bigint").select("batch_id", "rows")
+    changes = jobs.replaced_table(spark, table_root).changes()
+    rows = F.coalesce(F.sum(upsert.ROWS), F.lit(0)) if upsert.ROWS in changes.columns else F.count("*")
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn("total", F.sum("rows").over(running))
+    return changes.groupBy("batch_id").agg(rows.alias("rows")).withColumn("total", F.sum("rows").over(running))
 
 
 def cleaned_messages(stream: DataFrame) -> DataFrame:
@@ -194,20 +192,17 @@ def topic_to_table(
     spark: SparkSession,
     topic_dir: str,
     table_root: str,
-    counts_root: str,
     checkpoint: str,
     starting: str = LATEST,
     trigger: str = AVAILABLE_NOW,
     max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the record topic, decode the sixteen fields, cast keys leniently
-    and replace-upsert by the INT Company_ID, counting rows per batch."""
+    and replace-upsert by the INT Company_ID."""
     stream = topic_stream(spark, topic_dir, RECORD_TOPIC, starting, checkpoint, max_per_trigger)
-    writer = jobs.replace_upsert_writer(
-        table_root, msg.position, counts_root=counts_root, prepare=msg.fixed_load_rows
-    )
+    writer = jobs.replace_upsert_writer(table_root, msg.position, prepare=msg.fixed_load_rows)
     run_batches(stream, writer, checkpoint, trigger)
-    latest = VersionedTable(spark, table_root).latest()
+    latest = jobs.replaced_table(spark, table_root).read()
     if latest is None:  # no message yet
         latest = msg.fixed_load_rows(spark.createDataFrame([], TOPIC_SCHEMA))
     columns = ("Id", "Company_ID") + tuple(f for f in RECORD_FIELDS if f not in ("Id", "Company_ID"))

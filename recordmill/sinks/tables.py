@@ -1,20 +1,21 @@
 """Table sinks on any Hadoop-compatible file system.
 
-A job never overwrites the path it reads.  A keyed table is a folder of
-versions ``v=<batch id>``; micro-batch N reads the newest committed version
-older than N and writes version N, so a retried batch rewrites the same
-version from the same input.  Append-only tables get one partition per
-micro-batch, overwritten on retry, so a replay adds nothing twice while real
-repeated messages are all kept.
+A job never overwrites the path it reads.  A keyed table is a base and the
+changes of every micro-batch since, merged when the table is read, so a batch
+writes what it changes and not the whole table.  Append-only tables get one
+partition per micro-batch.  All of these are overwritten on retry, so a replay
+adds nothing twice while real repeated messages are all kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v="
+BASE_PREFIX = "base="
+CHANGES_PREFIX = "changes="
 BATCH_PREFIX = "batch_id="
-_DIGITS = 12
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,26 +38,55 @@ def _committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
-class VersionedTable:
-    """A table kept as immutable versions, one per writing micro-batch."""
+class KeyedTable:
+    """A table of one row per key, to which micro-batches apply changes.
+
+    ``reduce`` turns rows, stored or new, into one row per key; it must give
+    the same result however the rows are grouped.  Every ``compact_every``
+    batches the merged table is written as a new base, from which reads start.
+    Older bases and changes stay until the owner of the folder removes them;
+    reads need the newest base and what follows it, retries the one before.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:0{_DIGITS}d}"
-
-    def versions(self) -> list[int]:
-        return _committed_ids(self.spark, self.root, VERSION_PREFIX)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed version (older than ``before`` when given)."""
-        ids = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self.version_path(ids[-1])) if ids else None
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    def _parts(self, base_before: float, until: float) -> list[str]:
+        """Folders of the newest base before a batch and of the changes since, up to a batch."""
+        bases = [b for b in _committed_ids(self.spark, self.root, BASE_PREFIX) if b < base_before and b <= until]
+        changes = _committed_ids(self.spark, self.root, CHANGES_PREFIX)
+        since = [c for c in changes if (not bases or c > bases[-1]) and c <= until]
+        return [f"{self.root}/{BASE_PREFIX}{b}" for b in bases[-1:]] + [f"{self.root}/{CHANGES_PREFIX}{c}" for c in since]
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changes of one micro-batch, one row per key."""
+        self.reduce(changes).write.mode("overwrite").parquet(f"{self.root}/{CHANGES_PREFIX}{batch_id}")
+        parts = self._parts(batch_id, batch_id)
+        if len(parts) > self.compact_every:
+            self._merged(parts).write.mode("overwrite").parquet(f"{self.root}/{BASE_PREFIX}{batch_id}")
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        stored = self.spark.read.parquet(*parts)
+        return stored if len(parts) == 1 else self.reduce(stored)
+
+    def read(self) -> DataFrame | None:
+        """The table after all batches, or None before the first."""
+        parts = self._parts(float("inf"), float("inf"))
+        return self._merged(parts) if parts else None
+
+    def changes(self) -> DataFrame:
+        """The stored changes of all batches, with ``batch_id``; a batch without any has one row of nulls."""
+        ids = _committed_ids(self.spark, self.root, CHANGES_PREFIX)
+        batches = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint")
+        if not ids:
+            return batches
+        paths = [f"{self.root}/{CHANGES_PREFIX}{i}" for i in ids]
+        stored = self.spark.read.option("basePath", self.root).parquet(*paths)
+        stored = stored.withColumnRenamed(CHANGES_PREFIX.rstrip("="), "batch_id")
+        return batches.join(stored, "batch_id", "left")
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -1,29 +1,35 @@
 """Micro-batch writers used with ``foreachBatch``.
 
 Each is a factory returning ``fn(batch_df, batch_id)``.  They are safe to
-retry: everything a batch writes is keyed by its batch id (a table version
-or an append partition), and a keyed table version is computed from the
-newest version older than the batch, never from the one being written.
+retry: everything a batch writes is keyed by its batch id, be it changes of a
+keyed table or rows of an append-only one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
-from recordmill.sinks.tables import VersionedTable, append_batch, overwrite_snapshot
-from recordmill.schema import KEY, RECORD_FIELDS, TYPED_COLUMNS
+from recordmill.sinks.tables import KeyedTable, append_batch, overwrite_snapshot
+from recordmill.schema import KEY, RECORD_FIELDS, typed_schema
 from recordmill.streaming.runner import finish
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def _rows_written(spark, batch_id: int, rows: int):
-    return spark.createDataFrame([(batch_id, rows)], "batch_id bigint, rows bigint")
+def replaced_table(spark: SparkSession, root: str, key: str = KEY) -> KeyedTable:
+    """A keyed table whose changes set every field."""
+    return KeyedTable(spark, root, partial(upsert.replace_reduce, key=key))
+
+
+def patched_table(spark: SparkSession, root: str, key: str = KEY) -> KeyedTable:
+    """A keyed table whose changes set only the fields they carry."""
+    return KeyedTable(spark, root, partial(upsert.patch_reduce, key=key))
 
 
 def snapshot_writer(target: str, columns: Sequence[str]) -> BatchFn:
@@ -40,24 +46,16 @@ def replace_upsert_writer(
     order: Callable[[], Column],
     fields: Sequence[str] = RECORD_FIELDS,
     key: str = KEY,
-    counts_root: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> BatchFn:
-    """Replace-upsert each micro-batch into a versioned keyed table.
+    """Replace-upsert each micro-batch into a keyed table.
 
-    ``order`` gives the arrival position of a row within the stream.  With
-    ``counts_root`` the number of rows upserted is recorded per batch.
+    ``order`` gives the arrival position of a row within the stream.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = prepare(batch) if prepare else batch
-        table = VersionedTable(spark, table_root)
-        seen = Observation(f"rows_written_{batch_id}")
-        changes = upsert.replace_changes(rows, key, fields, order()).observe(seen, F.count(F.lit(1)).alias("rows"))
-        table.write(upsert.replace_merge(table.latest(before=batch_id), changes, key), batch_id)
-        if counts_root:
-            append_batch(_rows_written(spark, batch_id, int(seen.get["rows"])), counts_root, batch_id)
+        replaced_table(batch.sparkSession, table_root, key).apply(upsert.replace_changes(rows, key, fields, order()), batch_id)
 
     return write
 
@@ -68,13 +66,13 @@ def typed_patch_writer(
     quarantine_root: str | None = None,
     summary: tuple[str, str] | None = None,
 ) -> BatchFn:
-    """Patch-upsert accepted messages into a versioned typed table.
+    """Patch-upsert accepted messages into a typed keyed table.
 
     Rejected messages go to the quarantine table with their reason; accepted
     ones are appended to the history index.  The writes are not one
     transaction: each is idempotent per batch id, so a retried batch
     converges to the same state.  With ``summary = (group, path)`` a
-    per-group summary of the new version overwrites ``path``.
+    per-group summary of the patched table overwrites ``path``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -86,17 +84,14 @@ def typed_patch_writer(
                     "topic", "partition", "offset", "timestamp", "key", "value", msg.REASON
                 )
                 append_batch(rejected, quarantine_root, batch_id)
-            table = VersionedTable(spark, table_root)
-            merged = upsert.patch_merge(table.latest(before=batch_id), msg.typed_changes(checked), KEY)
-            table.write(merged, batch_id)
+            patched_table(spark, table_root).apply(msg.typed_changes(checked), batch_id)
             if index_root:
                 append_batch(msg.history_documents(checked), index_root, batch_id)
         finally:
             checked.unpersist()
         if summary:
             group, path = summary
-            current = upsert.public_columns(table.latest(before=batch_id + 1))
-            overwrite_snapshot(summarize(current, group), path)
+            overwrite_snapshot(summarize(patched_table(spark, table_root).read(), group), path)
 
     return write
 
@@ -110,10 +105,10 @@ def summarize(table: DataFrame, group: str) -> DataFrame:
     )
 
 
-def typed_table(table_root: str, spark) -> DataFrame | None:
-    """The newest version of a typed table, without position columns."""
-    latest = VersionedTable(spark, table_root).latest()
-    return None if latest is None else upsert.public_columns(latest).select(*[n for n, _ in TYPED_COLUMNS])
+def typed_table(table_root: str, spark: SparkSession) -> DataFrame:
+    """The typed keyed table as it is now, without position columns."""
+    table = patched_table(spark, table_root).read()
+    return spark.createDataFrame([], typed_schema()) if table is None else table.select(*typed_schema().names)
 
 
 def index_writer(index_root: str) -> BatchFn:

@@ -64,15 +64,15 @@ def test_header_binding_and_quoting(spark, scratch_dir):
 
 
 def test_incremental_load_restarts_and_counts(spark, scratch_dir):
-    folder, table, counts, ck = (f"{scratch_dir}/{n}" for n in ("drops", "table", "counts", "ck"))
+    folder, table, ck = (f"{scratch_dir}/{n}" for n in ("drops", "table", "ck"))
     _drops(folder)
-    first = streams.load_incremental(spark, folder, table, counts, ck)
+    first = streams.load_incremental(spark, folder, table, ck)
     by_key = {r.Company_ID: r for r in first.collect()}
     assert by_key["10"].Company_Name == "Acme Two" and by_key["10"].Siccode is None
     _write(folder, "b-late.csv", HEADER + "\n" + _line({"Id": "9", "Company_ID": "20", "Company_Name": "Beta New"}) + "\n", 4000)
-    second = {r.Company_ID: r.Company_Name for r in streams.load_incremental(spark, folder, table, counts, ck).collect()}
+    second = {r.Company_ID: r.Company_Name for r in streams.load_incremental(spark, folder, table, ck).collect()}
     assert second == {"10": "Acme Two", "20": "Beta New"}
-    log = sorted(tuple(r) for r in streams.rows_written(spark, counts).collect())
+    log = sorted(tuple(r) for r in streams.rows_written(spark, table).collect())
     assert log == [(0, 2, 2), (1, 2, 4), (2, 0, 4), (3, 1, 5)]
 
 

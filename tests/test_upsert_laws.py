@@ -1,10 +1,15 @@
 """Batch-cutting and replay laws of the keyed upserts, on rows the test builds."""
 
+import glob
+import os
+from functools import partial
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordmill.operators import upsert
+from recordmill.sinks.tables import KeyedTable
 
 KEYS = st.sampled_from(["10", "20", " 10", None])
 VALUES = st.sampled_from(["a", "b", "", None])
@@ -64,3 +69,17 @@ def test_the_four_write_semantics(spark):
     assert (replaced["10"].website, replaced["10"].ticker) == (None, "AAB")
     assert (patched["10"].website, patched["10"].ticker) == ("a.example", "AAB")
     assert sorted(replaced) == sorted(patched) == ["10", "20", "30"]
+
+
+def test_a_stored_table_merges_compacts_and_replays(spark, scratch_dir):
+    reduce = partial(upsert.patch_reduce, key="k")
+    table = KeyedTable(spark, f"{scratch_dir}/table", reduce, compact_every=2)
+    assert table.read() is None
+    rows = [("10", "a", None), ("20", "b", "x"), ("10", None, "y"), (None, "c", ""), ("20", None, None), ("10", "d", None)]
+    for i, row in enumerate(rows):
+        table.apply(_patch_changes(_frame(spark, [row], i)), i)
+        if i in (2, 5):  # written with a new base, and then written again
+            table.apply(_patch_changes(_frame(spark, [row], i)), i)
+        assert _rows(table.read()) == _rows(reduce(_patch_changes(_frame(spark, rows[: i + 1]))))
+    bases = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/table/base=*"))
+    assert bases == ["base=2", "base=4"]

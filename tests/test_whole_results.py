@@ -9,7 +9,7 @@ from recordmill.functions.messages import decode_fixed, decode_map
 from recordmill.plans import streams
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA
 from recordmill.sinks.csv_export import read_csv_export, write_csv_per_stem
-from recordmill.sources.csv_files import parse_csv_bytes
+from recordmill.sources.csv_files import csv_pieces
 from recordmill.sources.workbooks import parse_workbooks
 from recordmill.streaming.runner import run_batches
 from tests.xlsx import workbook
@@ -51,8 +51,16 @@ def test_a_wait_that_runs_out_is_an_error(spark, scratch_dir):
 
 def test_header_of_any_length():
     names = [f"column {i} " + "x" * 90 for i in range(1000)] + ["Id"]
-    n, columns = parse_csv_bytes((",".join(names) + "\n" + "," * 1000 + "7\n").encode(), ["Id"])
-    assert n == 1 and columns["Id"].to_pylist() == ["7"]
+    [(n, [ids])] = csv_pieces((",".join(names) + "\n" + "," * 1000 + "7\n").encode(), ["Id"])
+    assert n == 1 and ids.to_pylist() == ["7"]
+
+
+def test_ragged_rows_and_long_files():
+    text = "a,b,c\n1\n1,2,3,4\n\n\"\",,3\n" + "x,y,z\n" * 5000
+    pieces = list(csv_pieces(text.encode(), ["c", "a", "d"]))
+    assert [n for n, _ in pieces] == [4096, 907]
+    rows = [row for _, columns in pieces for row in zip(*(c.to_pylist() for c in columns))]
+    assert rows[:4] == [(None, "1", None), ("3", "1", None), ("3", "", None), ("z", "x", None)]
 
 
 def test_old_topic_file_is_read_after_a_restart(spark, scratch_dir):
@@ -75,7 +83,7 @@ def test_stems_of_digits_stay_text(spark, scratch_dir):
 
 def test_topic_without_messages_gives_an_empty_table(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/topic")
-    paths = [f"{scratch_dir}/{x}" for x in ("table", "counts", "checkpoint")]
+    paths = [f"{scratch_dir}/{x}" for x in ("table", "checkpoint")]
     found = streams.topic_to_table(spark, f"{scratch_dir}/topic", *paths)
     assert found.count() == 0 and set(found.columns) == set(RECORD_FIELDS)
 
