@@ -116,27 +116,35 @@ MESSAGE = Access(field, has)
 ROW = Access(F.col, lambda name: F.col(name).isNotNull())
 
 
-def typed_reason(access: Access = MESSAGE) -> Column:
-    """The first rule a decoded record breaks, or null when it can be typed."""
+def typed_reason(access: Access = MESSAGE, empty_codes: bool = False) -> Column:
+    """The first rule a decoded record breaks, or null when it can be typed.
+
+    With ``empty_codes``, a code that is the empty string is accepted (as null).
+    """
     get, has_ = access.get, access.has
+
+    def bad_code(name: str) -> Column:
+        bad = has_(name) & strict_long_after_commas(get(name)).isNull()
+        return bad & ~get(name).eqNullSafe("") if empty_codes else bad
+
     revenue = get("Revenue")
     bad_revenue = revenue.isNotNull() & (revenue != "") & strict_long_after_commas(revenue).isNull()
     return (
         F.when(strict_long(get(KEY)).isNull(), F.lit("bad_company_id"))
         .when(strict_long(get("Id")).isNull(), F.lit("bad_id"))
         .when(has_("Revenue") & bad_revenue, F.lit("bad_revenue"))
-        .when(has_("Siccode") & strict_long_after_commas(get("Siccode")).isNull(), F.lit("bad_siccode"))
-        .when(has_("Naicscode") & strict_long_after_commas(get("Naicscode")).isNull(), F.lit("bad_naicscode"))
+        .when(bad_code("Siccode"), F.lit("bad_siccode"))
+        .when(bad_code("Naicscode"), F.lit("bad_naicscode"))
     )
 
 
-def rejection_reason() -> Column:
+def rejection_reason(empty_codes: bool = False) -> Column:
     """The first rejection reason of a message with ``fields``, or null."""
     return (
         F.when(F.col("value").isNull(), F.lit("null_body"))
         .when(~utf8_valid("value"), F.lit("not_utf8"))
         .when(F.col(FIELDS).isNull(), F.lit("not_json"))
-        .otherwise(typed_reason(MESSAGE))
+        .otherwise(typed_reason(MESSAGE, empty_codes))
     )
 
 
@@ -154,9 +162,9 @@ def observe_checks(checked: DataFrame, name: str = "record_checks") -> DataFrame
     )
 
 
-def check_messages(df: DataFrame) -> DataFrame:
+def check_messages(df: DataFrame, empty_codes: bool = False) -> DataFrame:
     """Add ``fields`` and ``reason`` (null for an accepted message)."""
-    return observe_checks(with_fields(df).withColumn(REASON, rejection_reason()), "message_checks")
+    return observe_checks(with_fields(df).withColumn(REASON, rejection_reason(empty_codes)), "message_checks")
 
 
 def typed_values(access: Access = MESSAGE) -> tuple[dict[str, Column], dict[str, Column]]:
@@ -205,6 +213,23 @@ def history_documents(checked: DataFrame, accepted_only: bool = True) -> DataFra
     )
 
 
-def rejected_messages(checked: DataFrame) -> DataFrame:
-    """Rejected messages with their first reason."""
-    return checked.where(F.col(REASON).isNotNull()).select("topic", "partition", "offset", REASON)
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Rejected messages, whole, with their first reason."""
+    return checked.where(F.col(REASON).isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "key", "value", REASON
+    )
+
+
+def extra_fields(checked: DataFrame, known: tuple[str, ...]) -> DataFrame:
+    """Per ``Company_ID``, the members of accepted messages that are not ``known``, as the map ``extra``.
+
+    Each has the value of the company's last message that holds it; a company
+    without any has an empty map.
+    """
+    others = F.map_filter(FIELDS, lambda name, _: ~name.isin(*known))
+    accepted = checked.where(F.col(REASON).isNull()).select(
+        strict_long(field(KEY)).alias(KEY), position().alias("at"), F.explode_outer(others).alias("name", "text")
+    )
+    last = accepted.groupBy(KEY, "name").agg(F.max_by("text", "at").alias("text"))
+    entry = F.when(F.col("name").isNotNull(), F.struct("name", "text"))
+    return last.groupBy(KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("extra"))

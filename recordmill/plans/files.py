@@ -116,33 +116,31 @@ def export_columns(rows: DataFrame) -> list[str]:
     return [f for f in RECORD_FIELDS if f in names] + sorted(names - set(RECORD_FIELDS))
 
 
-def convert_workbooks(files: DataFrame, out_dir: str, rejected_path: str | None = None) -> DataFrame:
-    """Convert workbooks to CSV, one output per file stem.
+def convert_workbooks(files: DataFrame, out_dir: str) -> DataFrame:
+    """Convert workbooks to CSV, one output per file stem, under ``out_dir``/csv.
 
     Double quotes are removed from the four text columns and commas from the
     name; workbooks sharing a stem land in the same output, and a new export
-    of a stem replaces the earlier one.  Returns the converted records.
+    of a stem replaces the earlier one.  Entries that are not workbooks are
+    listed in ``out_dir``/rejected.  Returns the converted records, read from
+    ``out_dir``/records, so each workbook is parsed once.
     """
-    parsed = parse_workbooks(files).persist()
-    try:
-        if rejected_path:
-            overwrite_snapshot(rejected_entries(parsed), rejected_path)
-        rows = workbook_rows(parsed).select(
-            stem_of("path").alias("stem"), "path", "sheet_row", clean_workbook_columns(F.col("cells")).alias("cells")
-        )
-        columns = export_columns(rows)
-        table = rows.select("stem", *[F.col("cells").getItem(c).alias(c) for c in columns])
-        write_csv_per_stem(table, out_dir)
-    finally:
-        parsed.unpersist()
+    spark = files.sparkSession
+    overwrite_snapshot(parse_workbooks(files), f"{out_dir}/records")
+    parsed = spark.read.parquet(f"{out_dir}/records")
+    overwrite_snapshot(rejected_entries(parsed), f"{out_dir}/rejected")
+    rows = workbook_rows(parsed).select(
+        stem_of("path").alias("stem"), "path", "sheet_row", clean_workbook_columns(F.col("cells")).alias("cells")
+    )
+    table = rows.select("stem", *[F.col("cells").getItem(c).alias(c) for c in export_columns(rows)])
+    # A stem holds few workbooks, each parsed by one task, so one task can write it.
+    write_csv_per_stem(table.repartition("stem"), f"{out_dir}/csv")
     return rows
 
 
 def workbooks_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every workbook of the folder to CSV and return the converted records."""
-    target = out_dir or fresh_dir(spark, "workbook-export")
-    rows = convert_workbooks(read_table(spark, tables_dir, "workbooks"), f"{target}/csv", f"{target}/rejected")
-    return rows
+    return convert_workbooks(read_table(spark, tables_dir, "workbooks"), out_dir or fresh_dir(spark, "workbook-export"))
 
 
 def export_rows_csv(rows: DataFrame, out_dir: str) -> DataFrame:

@@ -8,15 +8,18 @@ a large share of the rows costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordmill.functions.messages import body_text, decode_map
 from recordmill.functions.text import digits_only, extract_country, trim_ascii
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish
 from recordmill.plans.records import strict_long_sql
 from recordmill.schema import KEY, RECORD_FIELDS
+from recordmill.sinks.tables import read_appended
+from recordmill.sinks.topics import file_topic_writer, in_key_order
 from recordmill.streaming.jobs import patched_table, replaced_table
 from recordmill.tables import fresh_dir, read_table
 
@@ -79,6 +82,23 @@ UPSERT_PATCH_SQL = "SELECT " + ", ".join(
 ) + " FROM company_rows GROUP BY Company_ID"
 
 
+def topic_publish_keyed(spark: SparkSession, tables_dir: str, topic_dir: str | None = None, topic: str = "company_data_new") -> DataFrame:
+    """Publish every CSV row with its Company_ID as message key, so that a company's messages stay in order.
+
+    Returns the messages read back: key, position among those of the key, and fields.
+    """
+    folder = topic_dir or fresh_dir(spark, "keyed-topic")
+    body = F.to_json(F.struct(*RECORD_FIELDS))
+    rows = _rows(spark, tables_dir).select(F.col(KEY).alias("key"), body.alias("value"), *ARRIVAL)
+    file_topic_writer(folder, topic)(in_key_order(rows, list(ARRIVAL)), 0)
+    sent = read_appended(spark, folder)
+    keyed = F.col("key").isNotNull()
+    # Messages without a key are not numbered, so each may go anywhere.
+    of_key = Window.partitionBy("key", F.when(~keyed, F.struct("partition", "offset"))).orderBy("offset")
+    seq = F.when(keyed, F.row_number().over(of_key)).cast("bigint")
+    return sent.select(F.col("key").cast("string").alias("key"), seq.alias("seq"), decode_map(body_text("value")).alias("fields"))
+
+
 def upsert_semantics_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field, how many companies end with a different value under replace
     and patch upserts of the same rows.

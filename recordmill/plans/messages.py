@@ -8,7 +8,7 @@ company is reduced inside every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmill.functions.messages import body_text, decode_map, utf8_valid
@@ -16,7 +16,8 @@ from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.operators.policy import FAIL, QUARANTINE, check_policy
 from recordmill.plans.records import strict_long_sql
-from recordmill.schema import KEY, RECORD_FIELDS, TYPED_COLUMNS
+from recordmill.schema import DERIVED_FIELDS, KEY, RECORD_FIELDS, TYPED_COLUMNS
+from recordmill.sinks.tables import append_batch, overwrite_snapshot, read_appended
 from recordmill.tables import fresh_dir, read_table
 
 COMPANY_TOPIC = "company_data_new"
@@ -169,18 +170,39 @@ def checked_company_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.check_messages(_messages(spark, tables_dir, COMPANY_TOPIC))
 
 
+def quarantine(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Write every company message the typed load rejects to a quarantine table, and read that."""
+    root = quarantine_root or fresh_dir(spark, "quarantine")
+    append_batch(msg.quarantined(checked_company_messages(spark, tables_dir)), root, 0)
+    return read_appended(spark, root)
+
+
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company message the typed load rejects, with its first reason."""
-    return msg.rejected_messages(checked_company_messages(spark, tables_dir))
+    return quarantine(spark, tables_dir).select(*POSITION_COLS, msg.REASON)
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected company messages counted by first reason."""
-    return (
-        rejected_messages(spark, tables_dir).groupBy(msg.REASON).agg(F.count(F.lit(1)).alias("messages"))
+    return quarantine(spark, tables_dir).groupBy(msg.REASON).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def recheck(quarantined: DataFrame, empty_codes: bool) -> DataFrame:
+    """Quarantined messages checked again under other rules: which are accepted now, and why the rest are not."""
+    again = msg.check_messages(quarantined.withColumnRenamed(msg.REASON, "old_reason"), empty_codes)
+    return again.select(
+        *POSITION_COLS,
+        F.col("old_reason").alias(msg.REASON),
+        F.col(msg.REASON).isNull().alias("accepted"),
+        F.col(msg.REASON).alias("new_reason"),
     )
 
 
+def quarantine_replay(spark: SparkSession, tables_dir: str, empty_codes: bool = True) -> DataFrame:
+    """What becomes of the rejected company messages once empty industry codes are allowed."""
+    return recheck(quarantine(spark, tables_dir), empty_codes)
+
+
 def _member(name: str) -> str:
     return f"json_extract_string(t, '$.\"{name}\"')"
 
@@ -260,15 +282,12 @@ def topic_to_table_and_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_patch_table(checked_company_messages(spark, tables_dir))
 
 
-def merged_store(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored company table patched with every accepted company message,
-    and the rejected messages with their reasons."""
+def merged_store(spark: SparkSession, tables_dir: str, checked: DataFrame) -> DataFrame:
+    """The stored company table patched with the accepted messages of ``checked``."""
     stored = read_table(spark, tables_dir, "company_store").withColumns(
         {"Employees_raw": F.lit(None).cast("string"), "Revenue_raw": F.lit(None).cast("string")}
     )
-    stored = stored.select(*[F.col(n).cast(t).alias(n) for n, t in TYPED_COLUMNS])
-    checked = checked_company_messages(spark, tables_dir)
-    return typed_patch_table(checked, stored), msg.rejected_messages(checked)
+    return typed_patch_table(checked, stored.select(*[F.col(n).cast(t).alias(n) for n, t in TYPED_COLUMNS]))
 
 
 def store_merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -279,9 +298,12 @@ def store_merge_changes(spark: SparkSession, tables_dir: str, out_dir: str | Non
     merged table is returned as written.
     """
     target = out_dir or fresh_dir(spark, "store-merge")
-    merged, rejected = merged_store(spark, tables_dir)
-    merged.write.mode("overwrite").parquet(f"{target}/table")
-    rejected.write.mode("overwrite").parquet(f"{target}/quarantine")
+    checked = checked_company_messages(spark, tables_dir).persist()
+    try:
+        overwrite_snapshot(merged_store(spark, tables_dir, checked), f"{target}/table")
+        overwrite_snapshot(msg.quarantined(checked), f"{target}/quarantine")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{target}/table")
 
 
@@ -292,7 +314,7 @@ def store_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     Text kept in place of a number counts as the field's value.
     """
     store = read_table(spark, tables_dir, "company_store")
-    merged, _ = merged_store(spark, tables_dir)
+    merged = merged_store(spark, tables_dir, checked_company_messages(spark, tables_dir))
     fields = [c for c in store.columns if c != KEY]
     pairs = store.alias("old").join(merged.alias("new"), KEY)
     counts = []
@@ -309,6 +331,44 @@ def store_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
 
 
+def message_extra_fields(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Message fields outside the company record, kept in the company table as the map ``extra``.
+
+    The whole table is written to ``out_dir``; the key and ``extra`` are returned.
+    """
+    target = out_dir or fresh_dir(spark, "companies-with-extra-fields")
+    checked = checked_company_messages(spark, tables_dir).persist()
+    try:
+        extra = msg.extra_fields(checked, RECORD_FIELDS + DERIVED_FIELDS)
+        overwrite_snapshot(typed_patch_table(checked).join(extra, KEY), target)
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(target).select(KEY, "extra")
+
+
+def company_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a company field that an accepted message made, with old and new value as text.
+
+    Typed values are compared, so another spelling of a number is no change.
+    """
+    checked = checked_company_messages(spark, tables_dir)
+    values, present = msg.typed_values()
+    entries = []
+    for name, value in values.items():
+        if not name.endswith("_raw"):
+            text = F.coalesce(*(values[n].cast("string") for n in (name, f"{name}_raw") if n in values))
+            entries.append(F.when(present[name], F.struct(F.lit(name).alias("field"), text.alias("new_value"))))
+    carried = (
+        checked.where(F.col(msg.REASON).isNull())
+        .select("partition", "offset", "timestamp", msg.strict_long(msg.field(KEY)).alias(KEY), F.array_compact(F.array(*entries)).alias("set"))
+        .select("partition", "offset", "timestamp", KEY, F.inline("set"))
+    )
+    before = Window.partitionBy(KEY, "field").orderBy("timestamp", "partition", "offset")
+    changes = carried.withColumn("old_value", F.lag("new_value").over(before))
+    changes = changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changes.select("partition", "offset", "field", KEY, F.col("timestamp").alias("changed_at"), "old_value", "new_value")
+
+
 def _typed_member_sql(name: str, kind: str) -> str:
     if name == "Id":
         return strict_long_sql(_member("Id"))

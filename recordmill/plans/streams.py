@@ -14,17 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordmill.functions.text import file_stem
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish, encode_json
-from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA
-from recordmill.sinks.tables import append_batch, read_appended
+from recordmill.plans.files import convert_workbooks
+from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA, record_schema
+from recordmill.sinks.csv_export import set_export_times
+from recordmill.sinks.tables import append_batch, read_appended, read_snapshot
 from recordmill.sinks.topics import file_topic_writer, publish_kafka
 from recordmill.sources.csv_files import relative_path, stream_csv_drops
 from recordmill.sources.topics import EARLIEST, KAFKA_SCHEME, LATEST, topic_stream
+from recordmill.sources.workbooks import list_workbooks
 from recordmill.streaming import jobs
 from recordmill.streaming.runner import AVAILABLE_NOW, finish, run_batches, with_trigger
 
@@ -98,7 +102,37 @@ def load_snapshot(
     header-only file).
     """
     run_batches(_drops(spark, drops_dir), jobs.snapshot_writer(target, DROP_COLUMNS), checkpoint, trigger)
-    return spark.read.parquet(target)
+    return read_snapshot(spark, target, record_schema(("path",)))
+
+
+def convert_and_load(spark: SparkSession, workbooks_dir: str, work_dir: str) -> DataFrame:
+    """Convert a folder of workbooks to CSV and stream these, one per batch, into a snapshot table.
+
+    The CSVs load in the order of their newest workbooks, so the snapshot
+    ends with the records of the last stem.  ``work_dir`` receives the
+    exports, the list of rejected entries, the snapshot and the checkpoint.
+    """
+    files = list_workbooks(spark, workbooks_dir)
+    convert_workbooks(files, work_dir)
+    rejected = spark.read.parquet(f"{work_dir}/rejected").select("path")
+    stems = files.select("path", "modificationTime").join(rejected, "path", "left_anti").groupBy(file_stem("path").alias("stem"))
+    newest = stems.agg(F.unix_millis(F.max("modificationTime")).alias("ms")).orderBy("ms", "stem").collect()
+    set_export_times(spark, f"{work_dir}/csv", newest, RECORD_FIELDS)
+    rows = load_snapshot(spark, f"{work_dir}/csv", f"{work_dir}/snapshot", f"{work_dir}/checkpoint")
+    folder = F.regexp_extract("path", "^stem=([^/]*)/", 1)
+    return rows.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("stem"), *RECORD_FIELDS)
+
+
+def external_upsert(
+    spark: SparkSession, drops_dir: str, upsert_many: Callable[[list[Row]], None], checkpoint: str, trigger: str = AVAILABLE_NOW
+) -> None:
+    """Stream the drops one file per batch and hand each company's last row of a file to ``upsert_many``.
+
+    The rows have the file's ``path`` and the record fields; see
+    ``external_upsert_writer`` for how the function is called.
+    """
+    writer = jobs.external_upsert_writer(upsert_many, _drop_order, DROP_COLUMNS)
+    run_batches(_drops(spark, drops_dir), writer, checkpoint, trigger)
 
 
 def load_incremental(
@@ -157,6 +191,18 @@ def clean_and_publish(
     return read_topic_values(spark, topic_dir)
 
 
+def drops_to_company_table(spark: SparkSession, drops_dir: str, work_dir: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
+    """Clean and publish the drops, then load the topic into the typed company table and the history index.
+
+    Files are published one per batch, so messages stand in the topic in the
+    order of their rows.  Both halves keep their checkpoint in ``work_dir``.
+    """
+    topic = f"{work_dir}/topic"
+    clean_and_publish(spark, drops_dir, topic, f"{work_dir}/publish-checkpoint", trigger)
+    targets = (f"{work_dir}/{name}" for name in ("table", "index", "quarantine", "load-checkpoint"))
+    return topic_to_table_and_index(spark, topic, *targets, trigger)
+
+
 def read_topic_values(spark: SparkSession, topic_dir: str) -> DataFrame:
     return read_appended(spark, topic_dir, TOPIC_SCHEMA).select(F.col("value").cast("string").alias("value"))
 
@@ -263,8 +309,11 @@ def batch_sink(
 __all__ = [
     "batch_sink",
     "clean_and_publish",
+    "convert_and_load",
     "country_summary_stream",
     "csv_stream_scan",
+    "drops_to_company_table",
+    "external_upsert",
     "file_rate_limit",
     "index_append",
     "load_incremental",

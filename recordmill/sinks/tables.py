@@ -18,14 +18,15 @@ CHANGES_PREFIX = "changes="
 BATCH_PREFIX = "batch_id="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as its own kind of object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def _committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    fs, jpath = _fs(spark, root)
+    fs, jpath = file_system(spark, root)
     if not fs.exists(jpath):
         return []
     ids = []
@@ -107,3 +108,9 @@ def read_appended(spark: SparkSession, root: str, schema=None) -> DataFrame:
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written yet."""
+    fs, jpath = file_system(spark, path)
+    return spark.read.parquet(path) if fs.exists(jpath) else spark.createDataFrame([], schema)

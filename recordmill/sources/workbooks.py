@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,11 @@ def _reader(batches: Iterator) -> Iterator:
             yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of a folder of workbooks, as path, modificationTime, length and content."""
+    return spark.read.format("binaryFile").load(folder)
+
+
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Rows of every listed workbook: path, sheet_row, cells and error.
 

@@ -7,10 +7,11 @@ keyed table or rows of an append-only one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.operators import messages as msg
@@ -60,6 +61,31 @@ def replace_upsert_writer(
     return write
 
 
+def external_upsert_writer(
+    upsert_many: Callable[[list[Row]], None],
+    order: Callable[[], Column],
+    fields: Sequence[str] = RECORD_FIELDS,
+    key: str = KEY,
+    at_once: int = 1000,
+) -> BatchFn:
+    """Hand the changes of each micro-batch, one row per key, to a writer for an external store.
+
+    ``upsert_many`` runs on the executors and gets up to ``at_once`` rows a
+    call; each replaces all ``fields`` of its key.  A batch is finished before
+    the next one starts.  After a failure it may be handed over again.
+    """
+
+    def send(rows: Iterator[Row]) -> None:
+        while some := list(islice(rows, at_once)):
+            upsert_many(some)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = upsert.replace_reduce(upsert.replace_changes(batch, key, fields, order()), key)
+        changes.select(*fields).foreachPartition(send)
+
+    return write
+
+
 def typed_patch_writer(
     table_root: str,
     index_root: str | None = None,
@@ -80,10 +106,7 @@ def typed_patch_writer(
         checked = msg.check_messages(batch).persist()
         try:
             if quarantine_root:
-                rejected = checked.where(F.col(msg.REASON).isNotNull()).select(
-                    "topic", "partition", "offset", "timestamp", "key", "value", msg.REASON
-                )
-                append_batch(rejected, quarantine_root, batch_id)
+                append_batch(msg.quarantined(checked), quarantine_root, batch_id)
             patched_table(spark, table_root).apply(msg.typed_changes(checked), batch_id)
             if index_root:
                 append_batch(msg.history_documents(checked), index_root, batch_id)
