@@ -6,6 +6,7 @@ import os
 from recordmill.operators import messages as msg
 from recordmill.plans import keyed, streams
 from recordmill.schema import RECORD_FIELDS
+from tests.xlsx import workbook
 
 HEADER = ",".join(RECORD_FIELDS)
 
@@ -98,3 +99,25 @@ def test_cleaning_and_typing_stay_in_the_jvm(spark, data_root):
     assert _python_nodes(keyed.country_summary(spark, tables)) == []
     topic = spark.read.parquet(f"{tables}/topic_messages.parquet")
     assert _python_nodes(msg.typed_changes(msg.check_messages(topic))) == []
+
+
+def test_workbook_folder_loads_past_damaged_files(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    # Made-up workbooks; the last two entries are no readable packages.
+    books = {
+        "a=b+c d.xlsx": (workbook([[["Id", "Company_Name"], ["007", 'Acme, "Inc"'], ["2", "Beta"]]]), 3000),
+        "old.v2.xlsx": (workbook([[["Id"], ["1"]]]), 1000),
+        "~$old.xlsx": (b"lock", 5000),
+        "cut.xlsx": (workbook([[["Id"], ["9"]]])[:80], 6000),
+    }
+    for name, (content, mtime) in books.items():
+        with open(f"{folder}/{name}", "wb") as out:
+            out.write(content)
+        os.utime(f"{folder}/{name}", (mtime, mtime))
+    rows = streams.convert_and_load(spark, folder, f"{scratch_dir}/one").collect()
+    assert sorted((r.stem, r.Id, r.Company_Name, r.Website) for r in rows) == [("a=b+c d", "007", "Acme Inc", None), ("a=b+c d", "2", "Beta", None)]
+    assert spark.read.parquet(f"{scratch_dir}/one/rejected").count() == 2
+    with open(f"{folder}/empty.xlsx", "wb") as out:
+        out.write(workbook([[["Id"]]]))
+    assert streams.convert_and_load(spark, folder, f"{scratch_dir}/two").count() == 0
