@@ -72,7 +72,7 @@ def test_workbook_conversion_cleans_and_combines_stems(spark, scratch_dir):
     one = workbook([[header, ['"Acme", Inc.', '1 "Main" St, X', 'A "big" one', '"Retail"', ("n", "1")]]])
     two = workbook([[header, ["Beta, Ltd", "Y", "plain", "Tech", ("n", "2")]]])
     listing = _listing(spark, [("excel_data/q1.v1.xlsx", one), ("excel_data/q1.v2.xlsx", two)])
-    rows = files.convert_workbooks(listing, f"{scratch_dir}/csv")
+    rows = files.convert_workbooks(listing, scratch_dir)
     cells = sorted((r.path, tuple(sorted(r.cells.items()))) for r in rows.collect())
     assert dict(cells[0][1])["Company_Name"] == "Acme Inc."
     assert dict(cells[0][1])["Headquarters"] == "1 Main St, X"
