@@ -1,7 +1,8 @@
 """Deal documents into shards of equal bytes, each a box in metadata space.
 
-The documents are split as a k-d tree: a part that is over the target is cut
-at the median of its bytes, along the metadata column in which it is widest.
+The documents are split as a k-d tree: a part is cut at the median of its
+bytes, along the metadata column in which it is widest.  For a number of shards
+all parts are cut equally often, for a target size while they are over it.
 Medians are found by counting bytes in bins over all rows and counting again
 inside the bin that holds the median, so the driver sees a few thousand sums.
 Everything is done with Spark columns.
@@ -81,9 +82,11 @@ def assign_shards(
     """(``id_col``, size, text_crc32, shard, slot) of each row of ``docs``.
 
     ``by`` names numeric metadata to cut along.  Parts are cut until they hold
-    ``target_bytes`` or less, or a ``shards``-th of all (a power of two, up to
-    some hundreds).  ``size`` is the text's UTF-8 bytes and 1 for its end;
-    ``slot`` counts a shard's rows from 0 without gaps.
+    ``target_bytes`` or less, or until there are ``shards`` of them (a power of
+    two, up to some hundreds), numbered from 0; then they differ by no more than
+    the documents at the cuts weigh, and with few documents some are empty.
+    ``size`` is the text's UTF-8 bytes and 1 for its end; ``slot`` counts a
+    shard's rows from 0 without gaps.
 
     Equal texts stay in one shard unless together they weigh more than
     ``tolerance`` of a part.  Null texts count as empty and null metadata as 0.
@@ -102,7 +105,7 @@ def assign_shards(
     total, count, *ends = table.agg(
         F.sum("size"), F.count("*"), *(f(f"by{i}") for i in range(len(by)) for f in (F.min, F.max))
     ).first()
-    target = target_bytes or (total or 0) / (shards or 1)
+    levels = ((shards or 1) - 1).bit_length()
     ties = F.pmod(F.xxhash64("crc"), F.lit(1 << TEXT_BITS)) * (1 << ID_BITS) + F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
     places = []
     for i, (low, high) in enumerate(zip(ends[::2], ends[1::2])):
@@ -110,12 +113,14 @@ def assign_shards(
         value = F.floor((F.col(f"by{i}") - (low or 0)) * scale).cast("long")
         places.append(value * (1 << (TEXT_BITS + ID_BITS)) + ties)
 
-    leaves = [Part(F.lit(True), total or 0)]
-    while large := [p for p in leaves if p.weight > target * (1 + 10 * tolerance)]:
+    least = target_bytes * (1 + 10 * tolerance) if target_bytes else 0
+    leaves, level = [Part(F.lit(True), total or 0)], 0
+    while (target_bytes or level < levels) and (large := [p for p in leaves if p.weight > least]):
         _cut(table, large, places, tolerance)
         if all(min(h.weight for h in p.halves) == 0 for p in large):
-            break  # single documents over the target
+            break  # single documents
         leaves = [x for p in leaves for x in (p.halves or (p,))]
+        level += 1
     shard = F.coalesce(*(F.when(p.rows, F.lit(i)) for i, p in enumerate(leaves))).cast("int")
 
     groups = F.pmod(F.xxhash64("id", "crc"), F.lit(max(64, (count or 0) // SLOT_ROWS)))

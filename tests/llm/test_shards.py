@@ -31,6 +31,19 @@ def test_shards_weigh_the_same(spark, rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("count", [3, 60])
+def test_long_documents_give_no_more_shards(spark, count):
+    sizes = np.random.default_rng(6).integers(1000, 90_000, count).tolist()
+    docs = spark.createDataFrame([(i, "x" * n) for i, n in enumerate(sizes)], "doc_id long, text string")
+    weight = Counter()
+    for r in assign_shards(docs, {"length": F.length("text")}, shards=8).collect():
+        weight[r.shard] += r["size"]
+    assert sum(weight.values()) == sum(sizes) + count
+    assert set(weight) <= set(range(8)) and len(weight) == min(count, 8)
+    if count > 8:
+        assert max(weight.values()) - min(weight.values()) <= 2 * max(sizes)
+
+
 def test_target_bytes_and_texts_over_it(spark):
     docs = spark.createDataFrame([(i, "x" * 99) for i in range(40)] + [(99, "y" * 5000)], "doc_id long, text string")
     got = assign_shards(docs, {"length": F.length("text")}, target_bytes=1000).collect()
