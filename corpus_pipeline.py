@@ -35,8 +35,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents without the passages of 400 bytes that occur more than once; null texts stay null."""
-    left = remove_repeats(docs, min_length=400, whole_characters=True)
+    """All documents without the passages of over 50 words that occur more than once; null texts stay null."""
+    left = remove_repeats(docs, min_words=51, whole_characters=True)
     text = F.col("kept").cast("string")
     return left.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 

@@ -12,6 +12,10 @@ their first ``min_length`` bytes, in two steps that keep memory bounded:
     sorted by itself.  Suffixes are ordered by a 64-bit fingerprint of their
     first bytes instead of the bytes, since only equality matters here.
 
+Passages can be counted in words instead.  Then the strings of that many words
+are compared, one from each word on, first by short fingerprints and those that
+seem to repeat by whole ones.
+
 Texts stay in stored blocks.  What travels are sorted fingerprints, each once
 per block however often it occurs there, and back comes one bit for each, so a
 passage found in a third of all documents costs no more than any other.
@@ -38,6 +42,10 @@ CHUNK = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 QUESTION = "bucket int, block long, keys binary"
 ANSWER = "block long, bucket int, flags binary"
+# Bytes of letters, digits and non-ASCII characters; those that begin another word: white space and the first of an ideograph or kana.
+_LETTER, _BREAK = np.zeros((2, 256), bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_BREAK[[9, 10, 11, 12, 13, 32, *range(0xE3, 0xEA)]] = True
 ADDED = ("kept", "n_bytes", "n_removed", "spans")
 
 
@@ -81,6 +89,29 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
             np.cumsum(values[part] * up[: len(part)], out=sums[1:])
             at = starts[i:j] - k * CHUNK
             out[i:j] = (sums[at + length] - sums[at]) * down[at]
+    return _mixed(out)
+
+
+def run_fingerprints(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of the bytes first..last (end not included) of each run; both are sorted."""
+    values, up, down = _factors(CHUNK + 1)
+    out, shift = np.zeros(len(first), np.uint64), np.empty(len(first), np.uint64)
+    total, power, inverse = np.zeros(1, np.uint64), up[:1], down[:1]
+    for start in range(0, len(data), CHUNK):
+        part = data[start : start + CHUNK]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values[part] * up[: len(part)], out=sums[1:])
+        sums = sums * power + total
+        i, j = np.searchsorted(first, [start, start + CHUNK])
+        out[i:j] -= sums[first[i:j] - start]
+        shift[i:j] = down[first[i:j] - start] * inverse
+        i, j = np.searchsorted(last, [start, start + CHUNK], "right")
+        out[i:j] += sums[last[i:j] - start]
+        total, power, inverse = sums[-1:], power * up[CHUNK], inverse * down[CHUNK]
+    return _mixed(out * shift)
+
+
+def _mixed(out: np.ndarray) -> np.ndarray:
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
     out ^= out >> np.uint64(32)
@@ -100,7 +131,7 @@ def merged(first: np.ndarray, last: np.ndarray, apart: np.ndarray | None = None)
 class Block:
     """The texts of one stored block as one run of bytes."""
 
-    def __init__(self, payload: bytes, text_col: str, min_length: int):
+    def __init__(self, payload: bytes, text_col: str, min_length: int, min_words: int | None = None):
         self.table = pa.ipc.open_stream(payload).read_all().combine_chunks()
         column = self.table.column(text_col)
         text = pa.concat_arrays(column.chunks or [pa.array([], column.type)]).cast(pa.large_binary())
@@ -110,12 +141,31 @@ class Block:
         self.edges = edges - edges[0]
         self.valid = np.asarray(text.is_valid())
         self.min_length = min_length
+        self.runs = self._word_runs(min_words) if min_words else None
+
+    def _word_runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of ``n`` words of a document starts and ends, without the marks around it."""
+        new = _BREAK[self.data]
+        new[self.edges[self.edges < len(self.data)]] = True
+        at = np.flatnonzero(_LETTER[self.data])
+        word = np.cumsum(new, dtype=np.uint32)[at]
+        new = word[1:] != word[:-1]
+        first, last = at[np.append(True, new)[: len(at)]], at[np.append(new, True)[: len(at)]] + 1
+        first, last = first[: max(0, len(first) - n + 1)], last[n - 1 :]
+        inside = last <= self.edges[self.document(first) + 1]
+        return first[inside], last[inside]
+
+    def ends(self, at: np.ndarray) -> np.ndarray:
+        """The ends of the compared strings that start ``at``."""
+        return self.runs[1][np.searchsorted(self.runs[0], at)] if self.runs else at + self.min_length
 
     def document(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.edges, at, "right") - 1
 
     def sample(self) -> tuple[np.ndarray, np.ndarray]:
-        """The cover's positions and the fingerprints of their windows, in 40 bits or more."""
+        """The cover's positions, or those of all runs of words, and the fingerprints of their windows."""
+        if self.runs:
+            return self.runs[0], run_fingerprints(self.data, *self.runs)
         period, offsets = difference_cover(self.min_length)
         at = (np.arange(0, len(self.data), period)[:, None] + offsets).ravel()
         at = at[at < len(self.data)]
@@ -197,7 +247,7 @@ def _without(block: Block, at: np.ndarray, whole_characters: bool) -> pa.Table:
     """The block's rows with what is left when the strings that start ``at`` are out."""
     data, edges = block.data, block.edges
     doc = block.document(at)
-    first, last = merged(at, at + block.min_length, doc[1:] != doc[:-1])
+    first, last = merged(at, block.ends(at), doc[1:] != doc[:-1])
     if whole_characters:
         inside = np.append((data & 0xC0) == 0x80, False)
         for _ in range(3):
@@ -269,6 +319,7 @@ def remove_repeats(
     min_length: int = 400,
     whole_characters: bool = False,
     block_bytes: int = 8 << 20,
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with what is left of each text once all repeated passages are out.
 
@@ -279,6 +330,11 @@ def remove_repeats(
     ``whole_characters``, characters that would be cut go whole, so that kept
     is valid UTF-8.
 
+    With ``min_words``, a passage is that many words or more, of any length in
+    bytes, and ``min_length`` has no effect.  Words stand between white space
+    and have a letter or digit; each ideograph or kana is one.  Marks before the
+    first letter of a passage and after its last one are not compared and stay.
+
     A null text has kept null and no bytes.  Repeated rows are documents of
     their own.  Texts shorter than ``min_length`` stay as they are.  An empty
     table gives no rows.
@@ -290,21 +346,23 @@ def remove_repeats(
     blocks = _store_blocks(docs, text_col, block_bytes, path, name)
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     period, offsets = difference_cover(min_length)
-    bits = min(24, max(6, (total * len(offsets) // (period * BUCKET_KEYS)).bit_length()))
+    compared = total // 5 if min_words else total * len(offsets) // period
+    bits = min(24, max(6, (compared // BUCKET_KEYS).bit_length()))
 
     def ask_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
-                _, keys = Block(payload.as_buffer(), text_col, min_length).sample()
+                _, keys = Block(payload.as_buffer(), text_col, min_length, min_words).sample()
                 yield _questions(number, keys, bits, narrow=True)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block, np.ndarray, np.ndarray, pa.RecordBatch, int]]:
         for batch in batches:
             for i, payload in enumerate(batch.column("payload")):
-                block = Block(payload.as_buffer(), text_col, min_length)
+                block = Block(payload.as_buffer(), text_col, min_length, min_words)
                 at, keys = block.sample()
-                at = at[_repeated(_short(keys, bits), batch.column("samples")[i].as_py())]
-                yield batch.column("block")[i].as_py(), block, *block.suffixes(at), batch, i
+                seen = _repeated(_short(keys, bits), batch.column("samples")[i].as_py())
+                found = (at[seen], keys[seen]) if min_words else block.suffixes(at[seen])
+                yield batch.column("block")[i].as_py(), block, *found, batch, i
 
     def ask_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, _, _, keys, _, _ in opened(batches):

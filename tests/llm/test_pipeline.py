@@ -18,6 +18,9 @@ def tables(spark, tmp_path_factory):
     texts = {i: ". ".join(prose(12) for _ in range(20)) for i in range(60)}
     texts |= {100 + i: texts[i] for i in range(5)}
     texts |= {200 + i: prose(150) + "\n" + shared + "\n" + prose(150) for i in range(3)}
+    for first, n in ((210, 51), (220, 50)):
+        passage = " ".join(rng.choice(words[words != "ba"], n))
+        texts |= {first + i: f"{prose(150)}\n({passage}{end}\n{prose(150)}" for i, end in enumerate([")", ".", " -"])}
     texts |= {300: prose(200) + item, 301: None}
     texts |= {400 + i: f"buy ### {i} | now | !!! | $$$ " * 20 for i in range(60)}
     rows = [(i, t, "en", "s", len(t or "")) for i, t in texts.items()]
@@ -43,7 +46,9 @@ def test_each_stage(spark, tables):
     assert set(cut) == set(single) and set(cut) - set(clean) == {300}
     for i in range(200, 203):
         assert shared in single[i].text and shared[5:-5] not in cut[i].text and len(cut[i].text) == cut[i].n_chars
-    assert all(cut[i].text == single[i].text for i in range(60))
+    assert all(cut[i].text == single[i].text for i in [*range(60), *range(220, 223)])
+    for i in range(210, 213):
+        assert len(single[i].text.split("\n")[1].split()) in (51, 52) and len(cut[i].text.split("\n")[1]) <= 3
 
 
 @pytest.mark.parametrize("size", ["odd", "sf0.001"])

@@ -1,5 +1,8 @@
 """Removed passages are those that a search of every pair of positions finds."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -55,6 +58,25 @@ def test_same_spans_as_brute_force(spark, texts, length, block_bytes):
         assert got[i].lang == f"kept as it is {i}"
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 24, 2000])
+def test_passages_counted_in_words(spark, block_bytes):
+    rng = np.random.default_rng(5)
+    draw = lambda n: " ".join(rng.choice(["a", "be", "(é", "--", "x.\n", "long" * 9, "你好"], n))
+    shared = [draw(n) for n in (5, 9, 20)]
+    texts = [None, "", "..", "a b c d e f", *(draw(9) + " " + shared[i % 3] + "! " + draw(7) for i in range(60))]
+    runs = []
+    for t in texts:
+        found = re.finditer(r"[你好]|[a-zé](?:[^\s你好]*[a-zé])?", t or "")
+        spans = [m.span() for m in found]
+        runs.append([(a[0], b[1]) for a, b in zip(spans, spans[5:])])
+    count = Counter(t[a:b] for t, r in zip(texts, runs) for a, b in r)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    got = {r.doc_id: r.kept for r in remove_repeats(docs, min_words=6, block_bytes=block_bytes).collect()}
+    for i, t in enumerate(texts):
+        gone = {k for a, b in runs[i] if count[t[a:b]] > 1 for k in range(a, b)}
+        assert got[i] == (None if t is None else "".join(c for k, c in enumerate(t) if k not in gone).encode())
+
+
 def test_whole_characters_leave_valid_text(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts if t], "text string")
     for r in remove_repeats(docs, min_length=9, whole_characters=True).collect():
