@@ -7,6 +7,7 @@ a task scores a batch of documents level by level, all trees at once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,14 +39,13 @@ def statistics(text: bytes | None) -> list[float]:
         return [0.0] * len(STATISTICS)
     count = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     kinds = np.bincount(_KIND, count, 6) / len(text)
-    distinct = set(words)
+    times = Counter(words)
     lines = [x for x in text.split(b"\n") if x.strip()]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     last = np.fromiter((w[-1] for w in words), np.uint8, len(words))
-    common = max(map(words.count, words[:: max(1, len(words) // 5)][:5]))
     return [
         np.log(len(text)), np.log(len(words)), sizes.mean(), *kinds, count[_MARKS].max() / len(text),
-        len(distinct) / len(words), (sizes <= 3).mean(), (_KIND[last] == 3).mean(), common / len(words),
+        len(times) / len(words), (sizes <= 3).mean(), (_KIND[last] == 3).mean(), max(times.values()) / len(words),
         np.log(len(lines)), len(set(lines)) / len(lines), np.log(len(text) / len(lines)), text.count(b". ") / len(words),
     ]
 

@@ -42,6 +42,12 @@ def test_statistics_of_odd_texts(text):
     assert len(found) == len(STATISTICS) and np.isfinite(found).all()
 
 
+def test_commonest_word_is_counted_wherever_it_stands():
+    words = [f"w{i}" if i % 2 == 0 else "the" for i in range(100)]
+    found = dict(zip(STATISTICS, statistics(" ".join(words).encode())))
+    assert (found["commonest word"], found["distinct words"]) == (0.5, 0.51)
+
+
 def test_documents_with_odd_rows(spark):
     good = [(i, f"This is sentence number {i}. It ends as it should. Then one more follows.", 9) for i in range(60)]
     bad = [(100 + i, f"buy | {i} | now | !!! | " * 5, 9) for i in range(60)]
