@@ -17,13 +17,15 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordmill.tables import fresh_dir
 
 MEMBER = b"\x1f\x8b\x08"
 PIECE = 1 << 16
+# The type of a row that stands for an unreadable record.
+DAMAGED = "-damaged-"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = """record_id string, record_type string, target_uri string, refers_to string,
             payload_digest string, payload_length long, payload binary"""
@@ -90,8 +92,8 @@ def write_warc(pages: DataFrame, path: str | None = None, id_col: str = "page_id
     return spark.read.parquet(f"{state}/files")
 
 
-def members(source, start: int, end: int) -> Iterator[bytes]:
-    """The WARC records whose gzip members start in the bytes start..end of an open file; damaged ones are passed over."""
+def members(source, start: int, end: int) -> Iterator[bytes | None]:
+    """The WARC records whose gzip members start in the bytes start..end of an open file, None for a damaged one."""
     data = bytearray(source.read_at(end - start + PIECE, start))
     at = 0
     while 0 <= (at := data.find(MEMBER, at)) < end - start:
@@ -103,14 +105,17 @@ def members(source, start: int, end: int) -> Iterator[bytes]:
                     if not more:
                         raise zlib.error("cut off")
                     data += more
-                parts.append(unzip.decompress(bytes(data[taken : taken + PIECE])))
-                taken += PIECE
+                piece = bytes(data[taken : taken + PIECE])
+                parts.append(unzip.decompress(piece))
+                taken += len(piece)
                 if len(parts) == 1 and not parts[0].startswith(b"WARC/"):
                     raise zlib.error("another kind of member")
         except zlib.error:
+            if parts and parts[0].startswith(b"WARC/"):
+                yield None
             at += 1
             continue
-        at = min(taken, len(data)) - len(unzip.unused_data)
+        at = taken - len(unzip.unused_data)
         yield b"".join(parts)
 
 
@@ -135,11 +140,12 @@ def _parsed(record: bytes) -> dict:
     }
 
 
-def read_warc(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
+def read_warc(files: DataFrame, split_bytes: int = 32 << 20, checks: Observation | None = None) -> DataFrame:
     """The records of gzipped WARC ``files`` (file, bytes), read in ranges of ``split_bytes``.
 
     A revisit has a null payload, and the length that its HTTP header states.
-    Members that are damaged or cut off are left out.  No files give no rows.
+    Records that are damaged or cut off are left out; once the result has been
+    computed, ``checks`` tells how many, as ``damaged``.  No files give no rows.
     """
     starts = F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))
     splits = files.where("bytes > 0").select("file", "bytes", F.explode(starts).alias("start"))
@@ -153,14 +159,18 @@ def read_warc(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
                 with system.open_input_file(place) as source:
                     held, size = [], 0
                     for record in members(source, split["start"], min(split["start"] + split_bytes, split["bytes"])):
-                        held.append(_parsed(record))
-                        size += len(record)
+                        held.append({"record_type": DAMAGED} if record is None else _parsed(record))
+                        size += len(record or b"")
                         if size > 64 * PIECE:
                             yield pa.RecordBatch.from_pylist(held, schema=ARROW)
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema=ARROW)
 
-    return splits.repartition(tasks).mapInArrow(scan, RECORD)
+    records = splits.repartition(tasks).mapInArrow(scan, RECORD)
+    damaged = F.coalesce(F.col("record_type") == DAMAGED, F.lit(False))
+    if checks:
+        records = records.observe(checks, F.count_if(damaged).alias("damaged"))
+    return records.where(~damaged)
 
 
 _TEXTS = ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")

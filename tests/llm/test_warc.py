@@ -5,6 +5,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from recordmill.llm.warc import MEMBER, read_warc, write_warc
@@ -43,7 +44,20 @@ def test_damaged_and_foreign_members_are_passed_over(spark, scratch_dir):
         f.write(data)
     files = spark.createDataFrame([(f"{scratch_dir}/a.warc.gz", len(data))], "file string, bytes long")
     for split_bytes in (40, 1 << 20):
-        assert sorted(r.payload for r in read_warc(files, split_bytes).collect()) == [b"01", b"02", b"04"]
+        checks = Observation()
+        assert sorted(r.payload for r in read_warc(files, split_bytes, checks).collect()) == [b"01", b"02", b"04"]
+        assert checks.get == {"damaged": 1}  # too little is left of the last one to tell what it was
+
+
+@pytest.mark.parametrize("size", [300_000, 1_000_000])
+def test_large_records_survive_every_range(spark, size):
+    rng = np.random.default_rng(size)
+    # random code points hardly compress, so the archived records are large too
+    html = ["".join(map(chr, rng.integers(0x4E00, 0x9FFF, size // 3))) for _ in range(5)]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").withColumn("url", F.lit("u")).coalesce(1)
+    files = write_warc(pages)
+    for split_bytes in (70_000, 500_000, 1 << 20):
+        assert sorted(r.payload.decode() for r in read_warc(files, split_bytes).collect()) == sorted(html)
 
 
 def test_empty_table(spark):
