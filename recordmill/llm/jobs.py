@@ -19,6 +19,7 @@ from recordmill.llm.shards import assign_shards
 from recordmill.llm.simhash import near_duplicates
 from recordmill.llm.token_matrix import token_matrix
 from recordmill.llm.warc import read_warc, write_warc
+from recordmill.llm.whitening import fit_whitening, whiten
 from recordmill.tables import read_table
 
 
@@ -110,3 +111,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each embedding, how many others have a cosine of 0.95 or more with it, and the first of its group."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the eight leading components of all embeddings, scaled to unit variance.
+
+    A deviation that doesn't fit 64 bits is null.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    placed = whiten(vectors, fit_whitening(vectors)).select("*", F.explode("components").alias("found"))
+    deviation = F.col("deviation").try_cast("long").alias("deviation")
+    return placed.select("vec_id", "found.component", "n", deviation, "found.whitened", "found.explained", "identity_error")
