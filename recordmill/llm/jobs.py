@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordmill.llm.decontaminate import mark_contamination
 from recordmill.llm.embeddings import near_vectors
 from recordmill.llm.language import fit_language, predict_language
+from recordmill.llm.licences import licence_labels, scan_licences
 from recordmill.llm.packing import pack_documents
 from recordmill.llm.quality import fit_quality, score_quality
 from recordmill.llm.repeats import remove_repeats
@@ -122,3 +123,20 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = whiten(vectors, fit_whitening(vectors)).select("*", F.explode("components").alias("found"))
     deviation = F.col("deviation").try_cast("long").alias("deviation")
     return placed.select("vec_id", "found.component", "n", deviation, "found.whitened", "found.explained", "identity_error")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or carries a notice of."""
+    found = scan_licences(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    starts = F.transform("mentions", lambda m: m["start"])
+    base, carried = licence_labels("mentions"), licence_labels("notices")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, carried)), ",").alias("labels"),
+        "score",
+    )
