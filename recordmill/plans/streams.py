@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmill.functions.text import file_stem
@@ -24,9 +24,17 @@ from recordmill.operators.cleaning import clean_for_publish, encode_json
 from recordmill.plans.files import convert_workbooks
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA, record_schema
 from recordmill.sinks.csv_export import set_export_times
-from recordmill.sinks.tables import append_batch, read_appended, read_snapshot
+from recordmill.sinks.tables import append_batch, overwrite_snapshot, read_appended, read_snapshot
 from recordmill.sinks.topics import file_topic_writer, publish_kafka
-from recordmill.sources.csv_files import relative_path, stream_csv_drops
+from recordmill.sources.csv_files import (
+    FIELD,
+    POSITION,
+    list_csv_drops,
+    quoted,
+    relative_path,
+    stream_csv_drops,
+    typed_csv_rows,
+)
 from recordmill.sources.topics import EARLIEST, KAFKA_SCHEME, LATEST, topic_stream
 from recordmill.sources.workbooks import list_workbooks
 from recordmill.streaming import jobs
@@ -43,7 +51,7 @@ def _drops(spark: SparkSession, drops_dir: str, max_files: int | None = 1) -> Da
 
 
 def _drop_order():
-    return F.struct("modificationTime", "path", "line_no")
+    return F.struct("modificationTime", "path", POSITION)
 
 
 # ------------------------------------------------------------- CSV drops
@@ -123,6 +131,31 @@ def convert_and_load(spark: SparkSession, workbooks_dir: str, work_dir: str) ->
     return rows.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("stem"), *RECORD_FIELDS)
 
 
+def load_all_columns(spark: SparkSession, drops_dir: str, target: str) -> DataFrame:
+    """Load all CSV drops, whatever their columns, into one table and return it.
+
+    The table has the file's ``path`` and a column for each name in any header
+    (after ``FIELD``), typed by the values of all files.  Names are compared
+    exactly, so the table belongs to a session of its own that tells ``Id``
+    from ``ID``.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    rows = typed_csv_rows(list_csv_drops(exact, drops_dir))
+    overwrite_snapshot(rows.withColumn("path", relative_path("path", drops_dir)), target)
+    return exact.read.parquet(target)
+
+
+def columns_by_type(table: DataFrame) -> DataFrame:
+    """A table of ``load_all_columns`` as path and the maps integers, doubles and texts, by column name."""
+
+    def values(kind: str) -> Column:
+        entries = [x for c, t in table.dtypes if t == kind and c != "path" for x in (F.lit(c.removeprefix(FIELD)), quoted(c))]
+        return (F.create_map(*entries) if entries else F.create_map()).cast(f"map<string,{kind}>")
+
+    return table.select("path", values("bigint").alias("integers"), values("double").alias("doubles"), values("string").alias("texts"))
+
+
 def external_upsert(
     spark: SparkSession, drops_dir: str, upsert_many: Callable[[list[Row]], None], checkpoint: str, trigger: str = AVAILABLE_NOW
 ) -> None:
@@ -316,6 +349,7 @@ __all__ = [
     "external_upsert",
     "file_rate_limit",
     "index_append",
+    "load_all_columns",
     "load_incremental",
     "load_snapshot",
     "rows_written",
