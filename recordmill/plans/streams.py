@@ -192,10 +192,8 @@ def rows_written(spark: SparkSession, table_root: str) -> DataFrame:
     Counted from the stored changes, so a retried batch counts once.  The
     total is a window over one row per batch.
     """
-    changes = jobs.replaced_table(spark, table_root).changes()
-    rows = F.coalesce(F.sum(upsert.ROWS), F.lit(0)) if upsert.ROWS in changes.columns else F.count("*")
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.groupBy("batch_id").agg(rows.alias("rows")).withColumn("total", F.sum("rows").over(running))
+    return jobs.replaced_table(spark, table_root).batches().withColumn("total", F.sum("rows").over(running))
 
 
 def cleaned_messages(stream: DataFrame) -> DataFrame:

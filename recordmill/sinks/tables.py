@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-BASE_PREFIX = "base="
+STRETCH_PREFIX = "since="
+BASE, COUNTS = "base", "counts"
 CHANGES_PREFIX = "changes="
 BATCH_PREFIX = "batch_id="
 
@@ -25,69 +27,90 @@ def file_system(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+def _ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<prefix><number>`` in ``root``."""
     fs, jpath = file_system(spark, root)
-    if not fs.exists(jpath):
-        return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                ids.append(int(name[len(prefix) :]))
-    return sorted(ids)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()] if fs.exists(jpath) else []
+    return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been finished."""
+    fs, jpath = file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(jpath)
+
+
+def _committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    return [i for i in _ids(spark, root, prefix) if _committed(spark, f"{root}/{prefix}{i}")]
 
 
 class KeyedTable:
     """A table of one row per key, to which micro-batches apply changes.
 
     ``reduce`` turns rows, stored or new, into one row per key; it must give
-    the same result however the rows are grouped.  Every ``compact_every``
-    batches the merged table is written as a new base, from which reads start.
-    Older bases and changes stay until the owner of the folder removes them;
-    reads need the newest base and what follows it, retries the one before.
+    the same result however the rows are grouped.  Batches are kept in
+    stretches of ``compact_every``.  Each stretch begins with a base, the merged
+    table after all earlier batches, and a count of the rows of each of them.
+    So a batch looks at its own stretch only, however old the stream is, and
+    all stretches but the newest two may be removed by the owner of the folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 50):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        compact_every: int = 50,
+        rows: str = "count(*)",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reduce = reduce
         self.compact_every = compact_every
+        self.rows = rows
 
-    def _parts(self, base_before: float, until: float) -> list[str]:
-        """Folders of the newest base before a batch and of the changes since, up to a batch."""
-        bases = [b for b in _committed_ids(self.spark, self.root, BASE_PREFIX) if b < base_before and b <= until]
-        changes = _committed_ids(self.spark, self.root, CHANGES_PREFIX)
-        since = [c for c in changes if (not bases or c > bases[-1]) and c <= until]
-        return [f"{self.root}/{BASE_PREFIX}{b}" for b in bases[-1:]] + [f"{self.root}/{CHANGES_PREFIX}{c}" for c in since]
+    def _newest(self, before: float = float("inf")) -> tuple[str | None, list[int]]:
+        """The last stretch that has changes, and begins ``before`` a batch, with the ids of its batches."""
+        for first in sorted(_ids(self.spark, self.root, STRETCH_PREFIX), reverse=True):
+            stretch = f"{self.root}/{STRETCH_PREFIX}{first}"
+            if first < before and (ids := _committed_ids(self.spark, stretch, CHANGES_PREFIX)):
+                return stretch, ids
+        return None, []
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store the changes of one micro-batch, one row per key."""
-        self.reduce(changes).write.mode("overwrite").parquet(f"{self.root}/{CHANGES_PREFIX}{batch_id}")
-        parts = self._parts(batch_id, batch_id)
-        if len(parts) > self.compact_every:
-            self._merged(parts).write.mode("overwrite").parquet(f"{self.root}/{BASE_PREFIX}{batch_id}")
-
-    def _merged(self, parts: list[str]) -> DataFrame:
+        first = batch_id - batch_id % self.compact_every
+        stretch = f"{self.root}/{STRETCH_PREFIX}{first}"
+        if first and not _committed(self.spark, f"{stretch}/{BASE}"):
+            before, ids = self._newest(first)
+            if before:
+                self._counted(before, ids).coalesce(1).write.mode("overwrite").parquet(f"{stretch}/{COUNTS}")
+                self._merged(before, ids).write.mode("overwrite").parquet(f"{stretch}/{BASE}")
+        self.reduce(changes).write.mode("overwrite").parquet(f"{stretch}/{CHANGES_PREFIX}{batch_id}")
+
+    def _merged(self, stretch: str, ids: list[int]) -> DataFrame:
+        base = [f"{stretch}/{BASE}"] if _committed(self.spark, f"{stretch}/{BASE}") else []
+        parts = [*base, *(f"{stretch}/{CHANGES_PREFIX}{i}" for i in ids)]
         stored = self.spark.read.parquet(*parts)
         return stored if len(parts) == 1 else self.reduce(stored)
 
     def read(self) -> DataFrame | None:
         """The table after all batches, or None before the first."""
-        parts = self._parts(float("inf"), float("inf"))
-        return self._merged(parts) if parts else None
-
-    def changes(self) -> DataFrame:
-        """The stored changes of all batches, with ``batch_id``; a batch without any has one row of nulls."""
-        ids = _committed_ids(self.spark, self.root, CHANGES_PREFIX)
-        batches = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint")
-        if not ids:
-            return batches
-        paths = [f"{self.root}/{CHANGES_PREFIX}{i}" for i in ids]
-        stored = self.spark.read.option("basePath", self.root).parquet(*paths)
-        stored = stored.withColumnRenamed(CHANGES_PREFIX.rstrip("="), "batch_id")
-        return batches.join(stored, "batch_id", "left")
+        stretch, ids = self._newest()
+        return self._merged(stretch, ids) if stretch else None
+
+    def _counted(self, stretch: str, ids: list[int]) -> DataFrame:
+        changes = self.spark.read.option("basePath", stretch).parquet(*(f"{stretch}/{CHANGES_PREFIX}{i}" for i in ids))
+        counts = changes.groupBy(F.col(CHANGES_PREFIX.rstrip("=")).cast("bigint").alias("batch_id")).agg(F.expr(self.rows).alias("rows"))
+        batches = self.spark.createDataFrame([(i,) for i in ids], "batch_id bigint").join(counts, "batch_id", "left")
+        batches = batches.select("batch_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        earlier = f"{stretch}/{COUNTS}"
+        return batches.union(self.spark.read.parquet(earlier)) if _committed(self.spark, f"{stretch}/{BASE}") else batches
+
+    def batches(self) -> DataFrame:
+        """(batch_id, rows) of all batches so far; a retried one counts once."""
+        stretch, ids = self._newest()
+        return self._counted(stretch, ids) if stretch else self.spark.createDataFrame([], "batch_id bigint, rows bigint")
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:

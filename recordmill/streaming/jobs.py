@@ -25,7 +25,7 @@ BatchFn = Callable[[DataFrame, int], None]
 
 def replaced_table(spark: SparkSession, root: str, key: str = KEY) -> KeyedTable:
     """A keyed table whose changes set every field."""
-    return KeyedTable(spark, root, partial(upsert.replace_reduce, key=key))
+    return KeyedTable(spark, root, partial(upsert.replace_reduce, key=key), rows=f"sum({upsert.ROWS})")
 
 
 def patched_table(spark: SparkSession, root: str, key: str = KEY) -> KeyedTable:

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import shutil
 from functools import partial
 
 from hypothesis import HealthCheck, given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordmill.operators import upsert
+from recordmill.sinks import tables
 from recordmill.sinks.tables import KeyedTable
 
 KEYS = st.sampled_from(["10", "20", " 10", None])
@@ -81,5 +83,30 @@ def test_a_stored_table_merges_compacts_and_replays(spark, scratch_dir):
         if i in (2, 5):  # written with a new base, and then written again
             table.apply(_patch_changes(_frame(spark, [row], i)), i)
         assert _rows(table.read()) == _rows(reduce(_patch_changes(_frame(spark, rows[: i + 1]))))
-    bases = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/table/base=*"))
-    assert bases == ["base=2", "base=4"]
+    bases = sorted(os.path.relpath(p, f"{scratch_dir}/table") for p in glob.glob(f"{scratch_dir}/table/*/base"))
+    assert bases == ["since=2/base", "since=4/base"]
+
+
+def test_an_old_stream_costs_as_much_as_a_young_one(spark, scratch_dir, monkeypatch):
+    table = KeyedTable(spark, f"{scratch_dir}/table", partial(upsert.patch_reduce, key="k"), compact_every=50)
+    change = lambda i: _patch_changes(_frame(spark, [(str(i % 3), f"v{i}", None)], i))
+    calls = []
+    real = tables.file_system
+    monkeypatch.setattr(tables, "file_system", lambda *a: calls.append(a) or real(*a))
+
+    def looked(i: int) -> int:
+        calls.clear()
+        table.apply(change(i), i)
+        return len(calls)
+
+    young = [looked(i) for i in (0, 1, 50, 51)]
+    for first in range(100, 20_000, 50):  # copies stand for the stretches of thousands of batches
+        shutil.copytree(f"{scratch_dir}/table/since=50", f"{scratch_dir}/table/since={first}")
+    old = [looked(i) for i in (20_000, 20_001)]
+    assert old[0] <= young[2] + 1 and old[1] == young[3] == 1
+    state, counts = _rows(table.read()), sorted(map(tuple, table.batches().collect()))
+    assert counts == [(i, 1) for i in (0, 1, 50, 51, 20_000, 20_001)]
+    os.rename(f"{scratch_dir}/table/since=0", f"{scratch_dir}/removed")
+    for first in range(50, 19_950, 50):
+        os.rename(f"{scratch_dir}/table/since={first}", f"{scratch_dir}/removed-{first}")
+    assert (_rows(table.read()), sorted(map(tuple, table.batches().collect()))) == (state, counts)
