@@ -29,7 +29,7 @@ from recordmill.tables import fresh_dir
 WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 SYMBOLS = 6
 # Different words that a task counts before it passes the counts on.
-COUNTED = 500_000
+COUNTED = 250_000
 # The bitmap takes 2 MB for a million words, and 16 MB at most.
 MOST_BITS = 27
 _BASE = 0x9E3779B97F4A7C15
