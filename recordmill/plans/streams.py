@@ -316,10 +316,10 @@ def country_summary_stream(
     max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep a per-country summary of the patched company table up to date
-    after every micro-batch of the company topic."""
+    after every micro-batch of the company topic, by the differences it makes."""
     stream = topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint, max_per_trigger)
     run_batches(stream, jobs.typed_patch_writer(table_root, summary=(group, summary_path)), checkpoint, trigger)
-    return spark.read.parquet(summary_path)
+    return jobs.read_summary(spark, summary_path, group)
 
 
 def index_append(spark: SparkSession, topic_dir: str, index_root: str, checkpoint: str) -> DataFrame:

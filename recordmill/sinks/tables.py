@@ -9,7 +9,7 @@ adds nothing twice while real repeated messages are all kept.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,12 @@ class KeyedTable:
                 self._merged(before, ids).write.mode("overwrite").parquet(f"{stretch}/{BASE}")
         self.reduce(changes).write.mode("overwrite").parquet(f"{stretch}/{CHANGES_PREFIX}{batch_id}")
 
-    def _merged(self, stretch: str, ids: list[int]) -> DataFrame:
+    def _parts(self, stretch: str, ids: list[int]) -> list[str]:
         base = [f"{stretch}/{BASE}"] if _committed(self.spark, f"{stretch}/{BASE}") else []
-        parts = [*base, *(f"{stretch}/{CHANGES_PREFIX}{i}" for i in ids)]
+        return [*base, *(f"{stretch}/{CHANGES_PREFIX}{i}" for i in ids)]
+
+    def _merged(self, stretch: str, ids: list[int]) -> DataFrame:
+        parts = self._parts(stretch, ids)
         stored = self.spark.read.parquet(*parts)
         return stored if len(parts) == 1 else self.reduce(stored)
 
@@ -99,6 +102,19 @@ class KeyedTable:
         stretch, ids = self._newest()
         return self._merged(stretch, ids) if stretch else None
 
+    def before(self, batch_id: int, changed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame | None:
+        """``columns`` of the rows with the keys of ``changed``, as they were before a batch, or None.
+
+        Of the stored table only these columns are read, and only the rows
+        that are asked for are shuffled.
+        """
+        stretch, ids = self._newest(batch_id)
+        parts = self._parts(stretch, [i for i in ids if i < batch_id]) if stretch else []
+        if not parts:
+            return None
+        stored, keys = self.spark.read.parquet(*parts).select(key, *columns), changed.select(key)
+        return self.reduce(stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_semi"))
+
     def _counted(self, stretch: str, ids: list[int]) -> DataFrame:
         changes = self.spark.read.option("basePath", stretch).parquet(*(f"{stretch}/{CHANGES_PREFIX}{i}" for i in ids))
         counts = changes.groupBy(F.col(CHANGES_PREFIX.rstrip("=")).cast("bigint").alias("batch_id")).agg(F.expr(self.rows).alias("rows"))

@@ -97,8 +97,8 @@ def typed_patch_writer(
     Rejected messages go to the quarantine table with their reason; accepted
     ones are appended to the history index.  The writes are not one
     transaction: each is idempotent per batch id, so a retried batch
-    converges to the same state.  With ``summary = (group, path)`` a
-    per-group summary of the patched table overwrites ``path``.
+    converges to the same state.  With ``summary = (group, path)`` the
+    differences that a batch makes go to the per-group summary in ``path``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -107,25 +107,51 @@ def typed_patch_writer(
         try:
             if quarantine_root:
                 append_batch(msg.quarantined(checked), quarantine_root, batch_id)
-            patched_table(spark, table_root).apply(msg.typed_changes(checked), batch_id)
+            table, changes = patched_table(spark, table_root), msg.typed_changes(checked)
+            table.apply(changes, batch_id)
+            if summary:
+                group, path = summary
+                summary_table(spark, path, group).apply(summary_changes(table, changes, batch_id, group), batch_id)
             if index_root:
                 append_batch(msg.history_documents(checked), index_root, batch_id)
         finally:
             checked.unpersist()
-        if summary:
-            group, path = summary
-            overwrite_snapshot(summarize(patched_table(spark, table_root).read(), group), path)
 
     return write
 
 
-def summarize(table: DataFrame, group: str) -> DataFrame:
-    """Companies, employees and revenue per ``group`` of a typed table."""
-    return table.groupBy(group).agg(
-        F.count(F.lit(1)).alias("companies"),
-        F.sum("Employees").alias("employees"),
-        F.sum("Revenue").alias("revenue"),
-    )
+# What a summary adds up: companies, and the figures of those that have any.
+SUMMED = ("companies", "employees", "with_employees", "revenue", "with_revenue")
+
+
+def summary_table(spark: SparkSession, root: str, group: str) -> KeyedTable:
+    """A keyed table of differences per ``group``, which add up to the summary."""
+    return KeyedTable(spark, root, lambda rows: rows.groupBy(group).agg(*(F.sum(c).alias(c) for c in SUMMED)))
+
+
+def summary_changes(table: KeyedTable, changes: DataFrame, batch_id: int, group: str, key: str = KEY) -> DataFrame:
+    """What a batch of changes to a patched table adds to each group: the new figures of
+    the companies that it touches, less their old ones."""
+    columns = [c for f in (group, "Employees", "Revenue") for c in (f, upsert.at(f))]
+    new = table.reduce(changes.select(key, *columns))
+    old = table.before(batch_id, new, key, columns)
+
+    def figures(rows: DataFrame, sign: int) -> DataFrame:
+        amounts = [x for c in ("Employees", "Revenue") for x in (F.coalesce(F.col(c), F.lit(0)) * sign, F.col(c).isNotNull().cast("bigint") * sign)]
+        return rows.select(group, F.lit(sign).cast("bigint"), *amounts).toDF(group, *SUMMED)
+
+    if old is None:
+        return figures(new, 1)
+    return figures(table.reduce(old.unionByName(new)), 1).union(figures(old, -1))
+
+
+def read_summary(spark: SparkSession, root: str, group: str) -> DataFrame:
+    """Companies, employees and revenue per ``group`` after all batches; a sum without any figure is null."""
+    total = summary_table(spark, root, group).read()
+    if total is None:
+        return spark.createDataFrame([], f"{group} string, companies bigint, employees bigint, revenue bigint")
+    sums = [F.when(F.col(f"with_{c}") > 0, F.col(c)).alias(c) for c in ("employees", "revenue")]
+    return total.where("companies > 0").select(group, "companies", *sums)
 
 
 def typed_table(table_root: str, spark: SparkSession) -> DataFrame:

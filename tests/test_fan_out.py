@@ -3,6 +3,10 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from recordmill.plans import streams
 from recordmill.schema import TOPIC_SCHEMA
 from recordmill.sinks.tables import read_appended
 from recordmill.streaming import jobs
@@ -68,3 +72,42 @@ def test_patching_a_stored_row_changes_only_carried_fields(spark):
     changes = _messages(spark, [{"Id": "2", "Company_ID": "7", "Ticker": "NEW", "Website": None, "Country": "Estmark"}])
     row = typed_patch_table(msg.check_messages(changes), stored).where(F.col("Company_ID") == 7).first()
     assert (row.Id, row.Ticker, row.Website, row.Country, row.City, row.Employees) == (2, "NEW", None, "Estmark", "Town", 5)
+
+
+def test_a_summary_follows_the_table_by_differences(spark, scratch_dir):
+    # Made-up messages: companies that move, gain and lose figures, an older late message, and a hot company.
+    batches = [
+        [{"Id": "1", "Company_ID": str(k), "Country": "AB"[k % 2], "Employees": str(10 * k)} for k in range(1, 5)],
+        [{"Id": "1", "Company_ID": "1", "Country": "C"}, {"Id": "1", "Company_ID": "2", "Employees": None, "Revenue": "7"}],
+        [{"Id": "1", "Company_ID": "3", "Country": None}] + [{"Id": "1", "Company_ID": "9", "Country": "B", "Revenue": str(i)} for i in range(40)],
+        [None],
+        [{"Id": "1", "Company_ID": "3", "Country": "A"}, {"Id": "1", "Company_ID": "1", "Country": "A", "Employees": "many"}],
+    ]
+    table, summary = f"{scratch_dir}/table", f"{scratch_dir}/summary"
+    write = jobs.typed_patch_writer(table, summary=("Country", summary))
+    for i, bodies in enumerate(batches):
+        for _ in range(2):  # the second time as a retry
+            write(_messages(spark, [None] * 50 * i + bodies), i)
+        rows = jobs.typed_table(table, spark)
+        want = rows.groupBy("Country").agg(F.count("*"), F.sum("Employees"), F.sum("Revenue"))
+        assert sorted(map(tuple, jobs.read_summary(spark, summary, "Country").collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_failure_between_table_and_index_is_made_good(spark, scratch_dir, monkeypatch):
+    table, index, quarantine = (f"{scratch_dir}/{n}" for n in ("table", "index", "quarantine"))
+    _messages(spark, [{"Id": "1", "Company_ID": "7", "Ticker": "A"}, None]).write.parquet(f"{scratch_dir}/topic")
+    real = jobs.append_batch
+
+    def fails(df, root, batch_id):
+        if root == index:
+            raise OSError("made up for the test: the index is away")
+        real(df, root, batch_id)
+
+    run = lambda: streams.topic_to_table_and_index(spark, f"{scratch_dir}/topic", table, index, quarantine, f"{scratch_dir}/checkpoint")
+    monkeypatch.setattr(jobs, "append_batch", fails)
+    with pytest.raises(Exception, match="the index is away"):
+        run()
+    assert jobs.typed_table(table, spark).count() == 1
+    monkeypatch.setattr(jobs, "append_batch", real)
+    assert [r.Ticker for r in run().collect()] == ["A"]
+    assert (read_appended(spark, index).count(), read_appended(spark, quarantine).count()) == (1, 1)
