@@ -9,11 +9,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Words that a process remembers; those met first are mostly the common ones.
-WORD_CACHE = 700_000
-END_MARKS = "!#$%&*,.:;?"
+# Words after which a process begins a new store; it keeps the one before until the next is full.
+WORD_CACHE = 400_000
+# Text that is encoded at a time.
+TEXT_BYTES = 8 << 20
+# Marks at the end of a word are tokens of their own.
+END_MARKS = r"([\pL\pN])([!#$%&*,.:;?]+)(\s|$)"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -21,19 +25,13 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """The word in lower case (if ASCII) and the marks at its end, which are tokens of their own."""
-    bare = word.rstrip(END_MARKS)
-    if not bare[-1:].isalnum():
-        bare = word
-    return bare.lower() if bare.isascii() else bare, word[len(bare) :]
-
-
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and joins neither words nor words and marks.
 
     Such a tokenizer gives a text the ids of its space-separated words in
-    order, so each new word is encoded once and looked up from then on.
+    order.  So the different words of many texts are found first, new ones are
+    encoded, and the rest is copying ids.  Words that don't turn up again are
+    forgotten in time.
     """
 
     def __init__(self, path: str):
@@ -41,21 +39,35 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some different words."""
+        if len(self.recent) > WORD_CACHE:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [i for i in missing if words[i] not in self.older]
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)
+        self.recent.update((words[i], array("I", e.ids).tobytes()) for i, e in zip(new, encoded))
+        for i in missing:
+            word = words[i]
+            found[i] = self.recent[word] = self.recent.get(word) or self.older.get(word, b"")
+        return found
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {w: _parts(w) for words in split for w in words if w not in self.known}
-        pieces = list({p for parts in new.values() for p in parts if p not in self.known})
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, encoded))
-        self.known.update([(w, self.known[word] + self.known[marks]) for w, (word, marks) in new.items()])
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-        if len(self.known) > WORD_CACHE:
-            for w in {*new, *pieces}:
-                del self.known[w]
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), END_MARKS, r"\1 \2 ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        ids = self.words(coded.dictionary.to_pylist())
+        word = coded.indices.to_numpy()
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))[word]) // 4
+        tokens = np.frombuffer(b"".join(map(ids.__getitem__, word.tolist())), np.uint32)
+        return np.split(tokens, np.append(0, ends)[split.offsets.to_numpy()][1:-1]) if len(texts) else []
 
 
 @cache
@@ -64,6 +76,16 @@ def shared_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of about TEXT_BYTES together, or a single longer one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, TEXT_BYTES + (ends[start - 1] if start else 0), "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def encoded_documents(
     batches: Iterator[pa.RecordBatch], path: str, end_id: int, block_tokens: int
 ) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -71,8 +93,8 @@ def encoded_documents(
     encode = shared_encoder(path)
     keys, ids, held = [], [], 0
     for batch in batches:
-        for rows in (batch.slice(i, 128) for i in range(0, batch.num_rows, 128)):
-            new = [np.append(tokens, np.uint32(end_id)) for tokens in encode(rows.column(1).to_pylist())]
+        for rows in _pieces(batch):
+            new = [np.append(tokens, np.uint32(end_id)) for tokens in encode(rows.column(1))]
             keys.append(rows.column(0))
             ids += new
             held += sum(map(len, new))
