@@ -133,8 +133,7 @@ def convert_workbooks(files: DataFrame, out_dir: str) -> DataFrame:
         stem_of("path").alias("stem"), "path", "sheet_row", clean_workbook_columns(F.col("cells")).alias("cells")
     )
     table = rows.select("stem", *[F.col("cells").getItem(c).alias(c) for c in export_columns(rows)])
-    # A stem holds few workbooks, each parsed by one task, so one task can write it.
-    write_csv_per_stem(table.repartition("stem"), f"{out_dir}/csv")
+    write_csv_per_stem(table, f"{out_dir}/csv")
     return rows
 
 

@@ -23,7 +23,7 @@ from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish, encode_json
 from recordmill.plans.files import convert_workbooks
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA, record_schema
-from recordmill.sinks.csv_export import set_export_times
+from recordmill.sinks.csv_export import folder_stem, set_export_times
 from recordmill.sinks.tables import append_batch, overwrite_snapshot, read_appended, read_snapshot
 from recordmill.sinks.topics import file_topic_writer, publish_kafka
 from recordmill.sources.csv_files import (
@@ -128,7 +128,8 @@ def convert_and_load(spark: SparkSession, workbooks_dir: str, work_dir: str) ->
     set_export_times(spark, f"{work_dir}/csv", newest, RECORD_FIELDS)
     rows = load_snapshot(spark, f"{work_dir}/csv", f"{work_dir}/snapshot", f"{work_dir}/checkpoint")
     folder = F.regexp_extract("path", "^stem=([^/]*)/", 1)
-    return rows.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("stem"), *RECORD_FIELDS)
+    stem = folder_stem(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+    return rows.select(stem.alias("stem"), *RECORD_FIELDS)
 
 
 def load_all_columns(spark: SparkSession, drops_dir: str, target: str) -> DataFrame:

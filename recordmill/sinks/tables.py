@@ -14,17 +14,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.sources.storage import file_system
+
 STRETCH_PREFIX = "since="
 BASE, COUNTS = "base", "counts"
 CHANGES_PREFIX = "changes="
 BATCH_PREFIX = "batch_id="
-
-
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path``, and the path as its own kind of object."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+VERSION_PREFIX = "version="
 
 
 def _ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
@@ -149,7 +145,16 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path``, or an empty one if nothing was written yet."""
-    fs, jpath = file_system(spark, path)
-    return spark.read.parquet(path) if fs.exists(jpath) else spark.createDataFrame([], schema)
+def write_version(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write the whole of a snapshot table beside its earlier versions; readers switch to it once it is complete."""
+    version = f"{root.rstrip('/')}/{VERSION_PREFIX}{batch_id}"
+    df.write.mode("overwrite").parquet(version)
+    return version
+
+
+def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest complete version of a snapshot table, or an empty table if there is none yet."""
+    for i in reversed(_ids(spark, root, VERSION_PREFIX)):
+        if _committed(spark, f"{root}/{VERSION_PREFIX}{i}"):
+            return spark.read.parquet(f"{root}/{VERSION_PREFIX}{i}")
+    return spark.createDataFrame([], schema)

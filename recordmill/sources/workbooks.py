@@ -16,13 +16,20 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordmill.sources.storage import file_system, open_file
+
+# Rows that a task holds at a time.
+PIECE_ROWS = 4096
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -94,73 +101,112 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return raw
 
 
-def read_first_sheet(content: bytes) -> list[tuple[int, dict[int, str | None]]]:
-    """(row number, {column index: cell text}) for every row of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall(_q("si"))]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    data = sheet.find(_q("sheetData"))
-    for i, row in enumerate(data.findall(_q("row")) if data is not None else []):
-        number = int(row.get("r") or (rows[-1][0] + 1 if rows else i + 1))
-        cells: dict[int, str | None] = {}
-        for j, cell in enumerate(row.findall(_q("c"))):
-            ref = cell.get("r")
-            cells[_column_index(ref) if ref else j] = _cell_text(cell, shared)
-        rows.append((number, cells))
-    return rows
-
-
-def workbook_records(content: bytes) -> list[tuple[int, list[tuple[str, str | None]]]]:
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    """The texts that cells refer to by number."""
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    shared = []
+    with z.open("xl/sharedStrings.xml") as strings:
+        nodes = ET.iterparse(strings, ("start", "end"))
+        _, root = next(nodes)
+        for event, node in nodes:
+            if event == "end" and node.tag == _q("si"):
+                shared.append(_text(node))
+                root.clear()
+    return shared
+
+
+def sheet_rows(file: BinaryIO) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """(row number, {column index: cell text}) for every row of the first sheet.
+
+    The sheet is read piece by piece; only the shared strings are held.
+    """
+    with zipfile.ZipFile(file) as z:
+        shared, number, data = _shared_strings(z), 0, None
+        with z.open(_first_sheet_path(z)) as sheet:
+            for event, node in ET.iterparse(sheet, ("start", "end")):
+                if event == "start":
+                    data = node if node.tag == _q("sheetData") else data
+                elif node.tag == _q("row") and data is not None:
+                    number = int(node.get("r") or number + 1)
+                    cells: dict[int, str | None] = {}
+                    for j, cell in enumerate(node.findall(_q("c"))):
+                        ref = cell.get("r")
+                        cells[_column_index(ref) if ref else j] = _cell_text(cell, shared)
+                    yield number, cells
+                    data.clear()
+
+
+def workbook_records(file: BinaryIO) -> Iterator[tuple[int, list[tuple[str, str | None]]]]:
     """The records of a workbook: (sheet row, [(header name, cell text)]) for
     every row after the header row; a skipped cell gives None."""
-    rows = read_first_sheet(content)
-    if not rows:
-        return []
-    header = {c: name for c, name in rows[0][1].items() if name is not None and name != ""}
-    return [(n, [(name, cells.get(c)) for c, name in sorted(header.items())]) for n, cells in rows[1:]]
+    rows = sheet_rows(file)
+    _, first = next(rows, (0, {}))
+    header = [(c, name) for c, name in sorted(first.items()) if name is not None and name != ""]
+    for n, cells in rows:
+        yield n, [(name, cells.get(c)) for c, name in header]
+
+
+def _pieces(open_workbook: Callable[[], BinaryIO]) -> Iterator[list]:
+    """The records of a workbook, PIECE_ROWS at a time.
+
+    A workbook of several pieces is read to its end before the first is given
+    out, so that a damaged one gives no records at all.
+    """
+    records = workbook_records(open_workbook())
+    first = list(islice(records, PIECE_ROWS))
+    if len(first) == PIECE_ROWS:
+        for _ in records:
+            pass
+        records = workbook_records(open_workbook())
+        first = list(islice(records, PIECE_ROWS))
+    while first:
+        yield first
+        first = list(islice(records, PIECE_ROWS))
 
 
 # Damaged, encrypted or otherwise unsupported packages.
 UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError, KeyError, IndexError, ET.ParseError)
 
 
-def _reader(batches: Iterator) -> Iterator:
-    import pyarrow as pa
+def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of workbooks given as (path, content), or as paths to open."""
+    schema = pa.schema([("path", pa.string()), ("sheet_row", pa.int32()), ("cells", pa.map_(pa.string(), pa.string())), ("error", pa.string())])
+
+    def rows(*values: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, schema)], schema=schema)
 
-    schema = pa.schema(
-        [
-            ("path", pa.string()),
-            ("sheet_row", pa.int32()),
-            ("cells", pa.map_(pa.string(), pa.string())),
-            ("error", pa.string()),
-        ]
-    )
     for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content")):
+        for path, *content in zip(*batch.columns):
+            name = path.as_py()
+            opened = (lambda: io.BytesIO(content[0].as_py() or b"")) if content else (lambda: open_file(name))
             try:
-                rows = [(path.as_py(), n, cells, None) for n, cells in workbook_records(content.as_py() or b"")]
+                for piece in _pieces(opened):
+                    numbers, cells = zip(*piece)
+                    yield rows([name] * len(piece), numbers, cells, [None] * len(piece))
             except UNREADABLE as exc:
-                rows = [(path.as_py(), None, None, f"{type(exc).__name__}: {exc}")]
-            columns = zip(*rows) if rows else [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+                yield rows([name], [None], [None], [f"{type(exc).__name__}: {exc}"])
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every entry of a folder of workbooks, as path, modificationTime, length and content."""
-    return spark.read.format("binaryFile").load(folder)
+    """Every entry of a folder of workbooks, whatever its name, as path, modificationTime and length."""
+    fs, root = file_system(spark, folder)
+    found = [s for s in fs.listStatus(root) if s.isFile()]
+    rows = [(s.getPath().toString(), s.getModificationTime(), s.getLen()) for s in found]
+    files = spark.createDataFrame(rows, "path string, ms bigint, length bigint")
+    return files.select("path", F.timestamp_millis("ms").alias("modificationTime"), "length")
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Rows of every listed workbook: path, sheet_row, cells and error.
 
-    Entries that cannot be read give one row with ``error`` set and no cells.
+    ``files`` has the workbooks' path, and their bytes in a column ``content``
+    or else tasks open the path.  Entries that cannot be read give one row with
+    ``error`` set and no cells.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.select("path", "content").repartition(tasks, "path").mapInArrow(_reader, WORKBOOK_ROW_SCHEMA)
+    given = [c for c in ("path", "content") if c in files.columns]
+    return files.select(*given).repartition(tasks, "path").mapInArrow(_reader, WORKBOOK_ROW_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:

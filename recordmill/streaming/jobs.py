@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
-from recordmill.sinks.tables import KeyedTable, append_batch, overwrite_snapshot
+from recordmill.sinks.tables import KeyedTable, append_batch, write_version
 from recordmill.schema import KEY, RECORD_FIELDS, typed_schema
+from recordmill.sources.storage import file_system
 from recordmill.streaming.runner import finish
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -34,10 +35,20 @@ def patched_table(spark: SparkSession, root: str, key: str = KEY) -> KeyedTable:
 
 
 def snapshot_writer(target: str, columns: Sequence[str]) -> BatchFn:
-    """Each micro-batch replaces the whole target table with its rows."""
+    """Each micro-batch replaces the whole target table with its rows.
+
+    Until a batch is written, readers get the table before it.  Of the
+    versions that this writer has made, it keeps the last two.
+    """
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_snapshot(batch.select(*columns), target)
+        version = write_version(batch.select(*columns), target, batch_id)
+        if version not in made:
+            made.append(version)
+        if len(made) > 2:
+            fs, old = file_system(batch.sparkSession, made.pop(0))
+            fs.delete(old, True)
 
     return write
 
