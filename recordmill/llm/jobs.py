@@ -87,9 +87,12 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 8 shards of nearly equal bytes, split by length and source."""
+    """All documents in 8 shards of nearly equal bytes, split by length and script.
+
+    Both follow from the text, so that copies stay together whatever their source.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    by = {"length": F.octet_length("text"), "source": F.crc32(F.col("source").cast("binary"))}
+    by = {"length": F.octet_length("text"), "bytes a character": F.try_divide(F.octet_length("text"), F.char_length("text"))}
     placed = assign_shards(docs, by, shards=8)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

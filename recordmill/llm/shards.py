@@ -88,7 +88,8 @@ def assign_shards(
     ``size`` is the text's UTF-8 bytes and 1 for its end; ``slot`` counts a
     shard's rows from 0 without gaps.
 
-    Equal texts stay in one shard unless together they weigh more than
+    Equal texts stay in one shard if their metadata are equal too, as those
+    that follow from the text are, unless together they weigh more than
     ``tolerance`` of a part.  Null texts count as empty and null metadata as 0.
     Repeated rows stay.  An empty table gives no rows.
     """

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recordmill.llm.jobs import document_shards
 from recordmill.llm.shards import assign_shards
 
 
@@ -44,6 +45,19 @@ def test_long_documents_give_no_more_shards(spark, count):
         assert max(weight.values()) - min(weight.values()) <= 2 * max(sizes)
 
 
+def test_copies_from_different_sources_stay_together(spark, scratch_dir):
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("ab é你"), int(rng.integers(1, 400)))) for _ in range(4000)]
+    rows = [(i, texts[i % len(texts)], f"source {i % 7}") for i in range(12_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    shards, weight = defaultdict(set), Counter()
+    for r in document_shards(spark, scratch_dir).collect():
+        shards[r.doc_id % len(texts)].add(r.shard)
+        weight[r.shard] += r["size"]
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(weight.values()) < 1.02 * min(weight.values()) and len(weight) == 8
+
+
 def test_target_bytes_and_texts_over_it(spark):
     docs = spark.createDataFrame([(i, "x" * 99) for i in range(40)] + [(99, "y" * 5000)], "doc_id long, text string")
     got = assign_shards(docs, {"length": F.length("text")}, target_bytes=1000).collect()
