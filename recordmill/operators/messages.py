@@ -220,16 +220,39 @@ def quarantined(checked: DataFrame) -> DataFrame:
     )
 
 
+def last_members(checked: DataFrame, known: tuple[str, ...] = ()) -> DataFrame:
+    """(``Company_ID``, name, text, at) of the last value of each member, but for ``known`` ones, in accepted messages.
+
+    A company whose messages hold no such member has one row with null values.
+    """
+    others = F.map_filter(FIELDS, lambda name, _: ~name.isin(*known)) if known else F.col(FIELDS)
+    accepted = checked.where(F.col(REASON).isNull()).select(
+        strict_long(field(KEY)).alias(KEY), position().alias("at"), F.explode_outer(others).alias("name", "text")
+    )
+    return accepted.groupBy(KEY, "name").agg(F.max_by("text", "at").alias("text"), F.max("at").alias("at"))
+
+
 def extra_fields(checked: DataFrame, known: tuple[str, ...]) -> DataFrame:
     """Per ``Company_ID``, the members of accepted messages that are not ``known``, as the map ``extra``.
 
     Each has the value of the company's last message that holds it; a company
     without any has an empty map.
     """
-    others = F.map_filter(FIELDS, lambda name, _: ~name.isin(*known))
-    accepted = checked.where(F.col(REASON).isNull()).select(
-        strict_long(field(KEY)).alias(KEY), position().alias("at"), F.explode_outer(others).alias("name", "text")
-    )
-    last = accepted.groupBy(KEY, "name").agg(F.max_by("text", "at").alias("text"))
     entry = F.when(F.col("name").isNotNull(), F.struct("name", "text"))
-    return last.groupBy(KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("extra"))
+    return last_members(checked, known).groupBy(KEY).agg(F.map_from_entries(F.collect_list(entry)).alias("extra"))
+
+
+def document_patches(checked: DataFrame) -> DataFrame:
+    """Per ``Company_ID``, what accepted messages set in a document store: the map ``fields`` from name to (value, at).
+
+    Numbers that the typed load would parse are written in plain decimal, all
+    else as in the message.  ``at`` is the position of the message that a value
+    is from, by which a store can tell it from a newer one.
+    """
+    name, text = F.col("name"), F.col("text")
+    number = F.when(name.isin("Id", KEY), strict_long(text)).when(
+        name.isin("Employees", "Revenue", "Siccode", "Naicscode"), strict_long_after_commas(text)
+    )
+    value = F.coalesce(number.cast("string"), text).alias("value")
+    entries = F.collect_list(F.struct(name, F.struct(value, "at")))
+    return last_members(checked).groupBy(KEY).agg(F.map_from_entries(entries).alias("fields"))

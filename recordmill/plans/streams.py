@@ -169,6 +169,24 @@ def external_upsert(
     run_batches(_drops(spark, drops_dir), writer, checkpoint, trigger)
 
 
+def external_patch(
+    spark: SparkSession,
+    topic_dir: str,
+    patch_many: Callable[[list[Row]], None],
+    quarantine_root: str,
+    checkpoint: str,
+    trigger: str = AVAILABLE_NOW,
+    max_per_trigger: int | None = None,
+) -> None:
+    """Stream the company topic from the start and hand what each batch sets in each company to ``patch_many``.
+
+    See ``external_patch_writer`` for how the function is called; rejected
+    messages go to the quarantine table with their reason.
+    """
+    stream = topic_stream(spark, topic_dir, COMPANY_TOPIC, EARLIEST, checkpoint, max_per_trigger)
+    run_batches(stream, jobs.external_patch_writer(patch_many, quarantine_root), checkpoint, trigger)
+
+
 def load_incremental(
     spark: SparkSession,
     drops_dir: str,
@@ -345,6 +363,7 @@ __all__ = [
     "country_summary_stream",
     "csv_stream_scan",
     "drops_to_company_table",
+    "external_patch",
     "external_upsert",
     "file_rate_limit",
     "index_append",

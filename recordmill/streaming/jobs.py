@@ -86,13 +86,39 @@ def external_upsert_writer(
     the next one starts.  After a failure it may be handed over again.
     """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = upsert.replace_reduce(upsert.replace_changes(batch, key, fields, order()), key)
+        changes.select(*fields).foreachPartition(_in_bulk(upsert_many, at_once))
+
+    return write
+
+
+def _in_bulk(fn: Callable[[list[Row]], None], at_once: int) -> Callable[[Iterator[Row]], None]:
     def send(rows: Iterator[Row]) -> None:
         while some := list(islice(rows, at_once)):
-            upsert_many(some)
+            fn(some)
+
+    return send
+
+
+def external_patch_writer(patch_many: Callable[[list[Row]], None], quarantine_root: str | None = None, at_once: int = 1000) -> BatchFn:
+    """Hand what the messages of each micro-batch set, one row per company, to a writer for an external store.
+
+    ``patch_many`` runs on the executors and gets up to ``at_once`` rows of
+    Company_ID and ``fields``, a dict from each name to its value and the
+    position of the message with it.  Fields that no message carries are not in
+    it.  A store that keeps a field's newest position ends up the same however
+    messages are cut into batches, and when a batch is handed over again.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = upsert.replace_reduce(upsert.replace_changes(batch, key, fields, order()), key)
-        changes.select(*fields).foreachPartition(send)
+        checked = msg.check_messages(batch).persist()
+        try:
+            if quarantine_root:
+                append_batch(msg.quarantined(checked), quarantine_root, batch_id)
+            msg.document_patches(checked).foreachPartition(_in_bulk(patch_many, at_once))
+        finally:
+            checked.unpersist()
 
     return write
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +113,30 @@ def test_a_failure_between_table_and_index_is_made_good(spark, scratch_dir, monk
     monkeypatch.setattr(jobs, "append_batch", real)
     assert [r.Ticker for r in run().collect()] == ["A"]
     assert (read_appended(spark, index).count(), read_appended(spark, quarantine).count()) == (1, 1)
+
+
+def test_patches_carry_only_what_messages_set(spark, scratch_dir):
+    # Made-up messages: numbers in several spellings, an unknown field, an explicit null and a rejected code.
+    first = [{"Id": "1", "Company_ID": " 10", "Employees": "1,200", "Siccode": "0100", "Founded": 1.50}, {"Id": "2", "Company_ID": "20", "Revenue": ""}]
+    second = [None, None, {"Id": "3", "Company_ID": "10", "Employees": "many", "City": None}, {"Id": "4", "Company_ID": "10", "Siccode": "x"}]
+    os.makedirs(f"{scratch_dir}/store")
+
+    def patch_many(rows):
+        with open(f"{scratch_dir}/store/{uuid.uuid4().hex}", "w") as out:
+            json.dump([[r.Company_ID, {n: [f.value, f.at.offset] for n, f in r.fields.items()}] for r in rows], out)
+
+    write = jobs.external_patch_writer(patch_many, f"{scratch_dir}/quarantine", at_once=1)
+    got = []
+    for i, bodies in enumerate((first, second)):
+        write(_messages(spark, bodies), i)
+        calls = [json.load(open(f"{scratch_dir}/store/{f}")) for f in os.listdir(f"{scratch_dir}/store")]
+        assert all(len(c) == 1 for c in calls)
+        got.append({k: fields for [[k, fields]] in calls})
+        os.rename(f"{scratch_dir}/store", f"{scratch_dir}/store-{i}")
+        os.makedirs(f"{scratch_dir}/store")
+    assert got == [
+        {10: {"Id": ["1", 0], "Company_ID": ["10", 0], "Employees": ["1200", 0], "Siccode": ["100", 0], "Founded": ["1.5", 0]},
+         20: {"Id": ["2", 1], "Company_ID": ["20", 1], "Revenue": ["", 1]}},
+        {10: {"Id": ["3", 2], "Company_ID": ["10", 2], "Employees": ["many", 2], "City": [None, 2]}},
+    ]
+    assert sorted(r.reason for r in read_appended(spark, f"{scratch_dir}/quarantine").collect()) == ["bad_siccode", "null_body", "null_body"]
