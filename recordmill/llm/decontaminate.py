@@ -5,7 +5,7 @@ array of buckets, found by the hash of a window.  Each document looks up its
 own windows there, and those in a filled bucket are compared word by word.
 So documents are read once and never shuffled, however common a passage is.
 A benchmark too large for one set is dealt into several, each of a bounded
-size, and a document looks its windows up in each.
+size, and the documents are passed over once for each.
 """
 
 from __future__ import annotations
@@ -96,6 +96,8 @@ def mark_contamination(
     named.  Repeated rows stay.  An empty table gives no rows.
     """
     sets, lengths, buckets = _window_sets(benchmark, item_id_col, item_text_col, window)
+    longest = max(map(len, docs.columns), default=0)
+    held, both = "_sets".ljust(longest + 1, "_"), "_overlap".ljust(longest + 1, "_")  # no caller's columns
     match_type = "array<struct<start:int,length:int,items:array<string>>>"
     none = F.array().cast(match_type)
 
@@ -112,23 +114,35 @@ def mark_contamination(
         starts = F.when(F.size(doc) >= length, F.sequence(F.lit(1), F.size(doc) - length + 1))
         return F.coalesce(F.transform(F.filter(starts, lambda i: F.size(same(i)) > 0), match).cast(match_type), none)
 
-    def matches(doc: Column) -> Column:
-        if not sets:
-            return none
-        in_set = lambda hashes: lambda s: F.concat(*(found(doc, hashes, s, n) for n in lengths))
-        return _with(_hashed(doc), lambda hashes: F.flatten(F.transform("_sets", in_set(hashes))))
-
-    # One expression reads the sets, so that they are not copied into each row.
-    overlap = _with(words(F.col(text_col)), lambda doc: F.struct(F.size(doc).cast("long").alias("n"), matches(doc).alias("matches")))
+    def looked_up(docs: DataFrame, windows: Column | None) -> DataFrame:
+        """``docs`` with n_words, and the matches with one set added to those they have."""
+
+        def matches(doc: Column) -> Column:
+            if windows is None:
+                return none
+            in_set = lambda hashes: lambda s: F.concat(*(found(doc, hashes, s, n) for n in lengths))
+            # One expression reads the set, so that it is not copied into each row.
+            return _with(_hashed(doc), lambda hashes: _with(F.col(held), in_set(hashes)))
+
+        overlap = _with(words(F.col(text_col)), lambda doc: F.struct(F.size(doc).cast("long").alias("n"), matches(doc).alias("new")))
+        return (
+            docs.withColumn(held, none if windows is None else windows)
+            .withColumn(both, overlap)
+            .withColumns({"n_words": F.col(f"{both}.n"), "matches": F.concat("matches", f"{both}.new")})
+            .drop(held, both)
+        )
+
+    marked = docs.withColumn("matches", none)
+    path = fresh_dir(docs.sparkSession, "matches")
+    for i, windows in enumerate(sets or [None]):
+        if i:  # a task holds one set at a time
+            marked.write.parquet(f"{path}/{i}")
+            marked = docs.sparkSession.read.parquet(f"{path}/{i}")
+        marked = looked_up(marked, windows)
     hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))))
-    return (
-        docs.withColumn("_sets", F.array(*sets))
-        .withColumn("_overlap", overlap)
-        .withColumns({"n_words": F.col("_overlap.n"), "matches": F.col("_overlap.matches")})
-        .drop("_sets", "_overlap")
-        .withColumns({"n_hit": F.size(hit).cast("long"), "items": F.array_sort(F.array_distinct(F.flatten("matches.items")))})
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
-    )
+    return marked.withColumns(
+        {"n_hit": F.size(hit).cast("long"), "items": F.array_sort(F.array_distinct(F.flatten("matches.items")))}
+    ).withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
 
 
 def without_matches(marked: DataFrame, text_col: str = "text") -> DataFrame:

@@ -117,7 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     sample = F.broadcast(thinned(known, F.xxhash64("_id"), most).orderBy(F.xxhash64("_id"), "_label").limit(most))
-    rows = docs.join(sample, F.col(id_col) == F.col("_id")).select(text_col, "_label")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(sample, "_id").select("_text", "_label")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

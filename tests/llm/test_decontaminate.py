@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from recordmill.llm import decontaminate
 from recordmill.llm.decontaminate import mark_contamination, without_matches
@@ -47,10 +48,12 @@ def test_matches(spark, monkeypatch, tables, drop_short, set_windows):
     items = [x for x in items if not drop_short or len(words(x[1])) > 4]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     rows = spark.createDataFrame(list(enumerate(docs)), "items int, text string").withColumnRenamed("items", "doc_id")
+    rows = rows.withColumns({"_sets": F.lit("own"), "_overlap": F.lit("own")})
     got = {r.doc_id: r for r in mark_contamination(rows, benchmark, window=5).collect()}
     for i, t in enumerate(docs):
         r = got[i]
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == plain(t, items, 5)
+        assert (r._sets, r._overlap) == ("own", "own")
 
 
 def test_words_are_cut_and_the_rest_stays(spark):

@@ -53,6 +53,7 @@ def test_documents_with_odd_rows(spark):
     bad = [(100 + i, f"buy | {i} | now | !!! | " * 5, 9) for i in range(60)]
     odd = [(None, None, 9), (7, "", None), (7, good[7][1], 9)]
     docs = spark.createDataFrame(good + bad + odd, "doc_id long, text string, score int")
+    docs = docs.withColumns({"_id": docs.score, "_label": docs.score})
     labels = [(i, int(i < 100)) for i, _, _ in good[:40] + bad[:40]] + [(None, 1), (1, None), (999, 1), (1, 1)]
     trees = fit_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
     got = score_quality(docs, trees).collect()
