@@ -8,12 +8,13 @@ company is reduced inside every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.messages import body_text, decode_map, utf8_valid
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
+from recordmill.operators.history import with_values_before
 from recordmill.operators.policy import FAIL, QUARANTINE, check_policy
 from recordmill.plans.records import strict_long_sql
 from recordmill.schema import DERIVED_FIELDS, KEY, RECORD_FIELDS, TYPED_COLUMNS
@@ -363,12 +364,33 @@ def company_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("partition", "offset", "timestamp", msg.strict_long(msg.field(KEY)).alias(KEY), F.array_compact(F.array(*entries)).alias("set"))
         .select("partition", "offset", "timestamp", KEY, F.inline("set"))
     )
-    before = Window.partitionBy(KEY, "field").orderBy("timestamp", "partition", "offset")
-    changes = carried.withColumn("old_value", F.lag("new_value").over(before))
-    changes = changes.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    carried = carried.withColumn("set", F.struct("new_value"))  # a set null is a value too
+    known = with_values_before(carried, [KEY, "field"], msg.POSITION, ["set"]).withColumn("old_value", F.col("before_set.new_value"))
+    changes = known.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return changes.select("partition", "offset", "field", KEY, F.col("timestamp").alias("changed_at"), "old_value", "new_value")
 
 
+def company_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each company's row held over time, from when until when, by its accepted messages.
+
+    The record number ``Id`` is left out.  Messages with the same time count
+    as one, and those that change nothing start no version.
+    """
+    checked = checked_company_messages(spark, tables_dir)
+    values, present = msg.typed_values()
+    names = [n for n in values if n != "Id"]
+    carried = [F.when(present[n], F.struct(values[n].alias("value"))).alias(n) for n in names]
+    sets = checked.where(F.col(msg.REASON).isNull()).select(msg.strict_long(msg.field(KEY)).alias(KEY), *msg.POSITION, *carried)
+    place = F.struct("partition", "offset")
+    moments = sets.groupBy(KEY, "timestamp").agg(*(F.max_by(n, F.when(F.col(n).isNotNull(), place)).alias(n) for n in names))
+    moments = with_values_before(moments.withColumn("row", F.lit(True)), [KEY], ["timestamp"], ["row", *names])
+    now = {n: F.coalesce(n, f"before_{n}")["value"] for n in names}
+    differs = F.exists(F.array(*(~now[n].eqNullSafe(F.col(f"before_{n}.value")) for n in names)), lambda x: x)
+    versions = moments.where(F.isnull("before_row") | differs).select(KEY, "timestamp", *(now[n].alias(n) for n in names))
+    versions = with_values_before(versions.withColumn("valid_from", F.col("timestamp")), [KEY], ["timestamp"], ["valid_from"], after=True)
+    return versions.select(KEY, "valid_from", F.col("before_valid_from").alias("valid_to"), *names)
+
+
 def _typed_member_sql(name: str, kind: str) -> str:
     if name == "Id":
         return strict_long_sql(_member("Id"))
