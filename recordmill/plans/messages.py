@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.messages import body_text, decode_map, utf8_valid
+from recordmill.functions.text import extract_city, extract_country
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert
 from recordmill.operators.history import with_values_before
@@ -424,6 +425,27 @@ TOPIC_TO_TABLE_AND_INDEX_SQL = (
 )
 
 
+def stale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies of the patched table whose Country or City doesn't fit their headquarters, with the right values.
+
+    A patch that brings a shorter address leaves the old city in place.
+    """
+    table = topic_to_table_and_index(spark, tables_dir).where(F.col("Headquarters").isNotNull())
+    right = {"Country": extract_country("Headquarters"), "City": extract_city("Headquarters")}
+    stale = F.exists(F.array(*(~F.col(c).eqNullSafe(value) for c, value in right.items())), lambda x: x)
+    old = (F.col(c).alias(f"old_{c.lower()}") for c in right)
+    return table.where(stale).select(KEY, "Headquarters", *old, *(value.alias(c) for c, value in right.items()))
+
+
+STALE_LOCATIONS_SQL = f"""
+SELECT Company_ID, Headquarters, old_country, old_city, Country, City
+FROM (SELECT Company_ID, Headquarters, Country AS old_country, City AS old_city, string_split(Headquarters, ', ')[-1] AS Country,
+             CASE WHEN len(string_split(Headquarters, ', ')) >= 3 THEN string_split(Headquarters, ', ')[-3] END AS City
+      FROM ({TOPIC_TO_TABLE_AND_INDEX_SQL}) WHERE Headquarters IS NOT NULL)
+WHERE old_country IS DISTINCT FROM Country OR old_city IS DISTINCT FROM City
+"""
+
+
 def replace_record_table(messages: DataFrame) -> DataFrame:
     """Record-topic messages replace-upserted by their lenient INT Company_ID."""
     rows = msg.fixed_load_rows(messages)

@@ -12,6 +12,7 @@ CASES = [
     (m.quarantine_report, m.QUARANTINE_REPORT_SQL),
     (m.company_history, m.COMPANY_HISTORY_SQL),
     (m.topic_to_table_and_index, m.TOPIC_TO_TABLE_AND_INDEX_SQL),
+    (m.stale_locations, m.STALE_LOCATIONS_SQL),
     (m.late_messages, m.LATE_MESSAGES_SQL),
 ]
 
