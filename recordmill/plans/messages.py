@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.functions.messages import body_text, decode_map, utf8_valid
+from recordmill.functions.messages import body_text, utf8_valid
 from recordmill.functions.text import extract_city, extract_country
 from recordmill.operators import messages as msg
 from recordmill.operators import upsert

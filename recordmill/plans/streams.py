@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from recordmill.functions.text import file_stem
 from recordmill.operators import messages as msg
-from recordmill.operators import upsert
 from recordmill.operators.cleaning import clean_for_publish, encode_json
 from recordmill.plans.files import convert_workbooks
 from recordmill.schema import RECORD_FIELDS, TOPIC_SCHEMA, record_schema
@@ -374,5 +373,4 @@ __all__ = [
     "topic_scan",
     "topic_to_table",
     "topic_to_table_and_index",
-    "upsert",
 ]
