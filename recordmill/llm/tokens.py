@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Words after which a process begins a new store; it keeps the one before until the next is full.
-WORD_CACHE = 400_000
+WORD_CACHE = 200_000
 # Text that is encoded at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 1 << 20
 # Marks at the end of a word are tokens of their own.
 END_MARKS = r"([\pL\pN])([!#$%&*,.:;?]+)(\s|$)"
 
@@ -103,3 +103,4 @@ def encoded_documents(
                 keys, ids, held = [], [], 0
     if keys:
         yield pa.concat_arrays(keys), ids
+    pa.default_memory_pool().release_unused()  # the process stays for tasks of other stages
