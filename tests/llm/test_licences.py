@@ -63,5 +63,16 @@ def test_notices_survive_small_changes(spark, notices):
         assert r.score >= 0.9 if r.notices else True
 
 
+def test_phrases_within_notices(spark):
+    found = 0
+    for r in scan_licences(spark.createDataFrame([(t,) for _, t in TEMPLATES], "text string")).collect():
+        split = words(r.text.encode())
+        named = [(label, words(p.encode())) for label, p in PHRASES]
+        want = [(label, i, len(p)) for label, p in named for i in range(len(split)) if split[i : i + len(p)] == p]
+        assert sorted(map(tuple, r.mentions)) == sorted(want), r.text
+        found += len(want)
+    assert found >= 10
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "text string, n_words int")).count() == 0
