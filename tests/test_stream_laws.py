@@ -1,11 +1,13 @@
 """Streaming pipelines over CSV drops the test builds: header binding, odd
 quoting, one file per batch, and restarts from the checkpoint."""
 
+import json
 import os
 
 from recordmill.operators import messages as msg
 from recordmill.plans import keyed, streams
 from recordmill.schema import RECORD_FIELDS
+from recordmill.sources.csv_files import batch_csv_rows, list_csv_drops
 from tests.xlsx import workbook
 
 HEADER = ",".join(RECORD_FIELDS)
@@ -87,6 +89,23 @@ def test_snapshot_keeps_the_newest_file(spark, scratch_dir):
     )
 
 
+def test_small_drops_take_one_task_and_keep_their_order(spark, scratch_dir):
+    folder = f"{scratch_dir}/drops"
+    os.makedirs(folder)
+    # Made-up rows; the first two files have the same time.
+    for name, mtime in (("b.csv", 1000), ("a.csv", 1000), ("0.csv", 2000)):
+        _write(folder, name, "Id,Website\n" + "".join(f"{i},{name}\n" for i in range(30)), mtime)
+    files = list_csv_drops(spark, folder).coalesce(1)
+    assert batch_csv_rows(files).rdd.getNumPartitions() == 1
+    for limit in (1, None):
+        topic = f"{scratch_dir}/topic-{limit}"
+        streams.clean_and_publish(spark, folder, topic, f"{scratch_dir}/ck-{limit}", streams.AVAILABLE_NOW, max_files_per_trigger=limit)
+        sent = spark.read.parquet(topic).orderBy("timestamp", "partition", "offset").selectExpr("cast(value as string) value").collect()
+        got = [tuple(json.loads(r.value)[f] for f in ("Website", "Id")) for r in sent]
+        by_file = [(name, str(i)) for name in ("a.csv", "b.csv", "0.csv") for i in range(30)]
+        assert (got if limit is None else sorted(got)) == (by_file if limit is None else sorted(by_file))
+
+
 def _python_nodes(df) -> list[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return [n for n in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF") if n in plan]
