@@ -10,6 +10,9 @@ found are checked on the words as written.
 Most neighbours are no word's reduced form.  A bitmap of the reduced
 vocabulary, of bounded size, keeps them from being shuffled; where it is too
 small to tell, more of them travel and the result stays the same.
+
+All joins are merge joins: Spark takes a compressed vocabulary for small enough
+to broadcast, but unpacked it would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -143,7 +146,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     asked = vocabulary.select("word").mapInArrow(generate, "word string, key long")
     known = vocabulary.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return asked.join(known, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    return asked.join(known.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
 
 
 def _followed(forms: DataFrame, path: str) -> DataFrame:
@@ -156,7 +159,7 @@ def _followed(forms: DataFrame, path: str) -> DataFrame:
     roots, turn = forms.toDF("word", "root"), 0
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")).write.parquet(
+        roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")).write.parquet(
             f"{path}/roots-{turn}"
         )
         found = spark.read.parquet(f"{path}/roots-{turn}")
@@ -188,7 +191,7 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", shortest: int = 5
     first: Column = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), first.alias("first"))
     common = -F.col("first.less") >= times * F.col("n")
-    words.join(near, "word", "left").select(
+    words.join(near.hint("merge"), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
@@ -197,4 +200,4 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", shortest: int = 5
     ).write.parquet(f"{path}/forms")
     forms = spark.read.parquet(f"{path}/forms")
     roots = _followed(forms.where("form is not null").select("word", "form"), path)
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

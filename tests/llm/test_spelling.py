@@ -76,3 +76,13 @@ def test_neighbours_are_all_single_edits():
 
 def test_empty_table(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_no_vocabulary_is_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long")
+    found = spelling.near_words(words)
+    variants = spelling_variants(spark.createDataFrame([("letter " * 9 + "leter " * 3,)], "text string"))
+    assert {(r.word, r.root) for r in variants.collect()} == {("letter", "letter"), ("leter", "letter")}
+    for rows in (found, variants):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
