@@ -7,7 +7,8 @@ import os
 from recordmill.operators import messages as msg
 from recordmill.plans import keyed, streams
 from recordmill.schema import RECORD_FIELDS
-from recordmill.sources.csv_files import batch_csv_rows, list_csv_drops
+from recordmill.sources.csv_files import batch_csv_rows, list_csv_drops, stream_csv_files
+from recordmill.streaming.runner import CHECKPOINT_FILES, RENAMED_FILES, run_batches
 from tests.xlsx import workbook
 
 HEADER = ",".join(RECORD_FIELDS)
@@ -106,6 +107,20 @@ def test_small_drops_take_one_task_and_keep_their_order(spark, scratch_dir):
         assert (got if limit is None else sorted(got)) == (by_file if limit is None else sorted(by_file))
 
 
+def test_checkpoints_on_a_disk_are_written_the_quick_way(spark, scratch_dir):
+    folder, used = f"{scratch_dir}/drops", []
+    _drops(folder)
+
+    def note(files, batch_id):
+        used.append((batch_id, files.sparkSession.conf.get(CHECKPOINT_FILES, None)))
+
+    run_batches(stream_csv_files(spark, folder), note, f"{scratch_dir}/ck")
+    assert used == [(i, RENAMED_FILES) for i in range(3)]
+    assert spark.conf.get(CHECKPOINT_FILES, None) is None
+    run_batches(stream_csv_files(spark, folder), note, f"{scratch_dir}/ck")
+    assert len(used) == 3  # a restart finds nothing new
+
+
 def _python_nodes(df) -> list[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return [n for n in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF") if n in plan]
