@@ -107,6 +107,16 @@ def test_small_drops_take_one_task_and_keep_their_order(spark, scratch_dir):
         assert (got if limit is None else sorted(got)) == (by_file if limit is None else sorted(by_file))
 
 
+def test_small_drops_are_grouped_and_sorted_without_a_shuffle(spark, scratch_dir):
+    folder = f"{scratch_dir}/drops"
+    _drops(folder)
+    rows = batch_csv_rows(list_csv_drops(spark, folder), in_order=True)
+    counts = rows.groupBy("Company_ID").count()
+    for result in (rows, counts):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in counts.collect()) == [("10", 3), ("20", 1)]
+
+
 def test_checkpoints_on_a_disk_are_written_the_quick_way(spark, scratch_dir):
     folder, used = f"{scratch_dir}/drops", []
     _drops(folder)
