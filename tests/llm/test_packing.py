@@ -2,14 +2,16 @@
 
 import os
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from recordmill.llm.packing import balance, pack_documents, sequence_sizes
 from recordmill.llm.token_matrix import RoomTree, token_matrix
-from recordmill.llm.tokens import tokenizer_path
+from recordmill.llm.tokens import WordEncoder, tokenizer_path
 
 TEXTS = [
     None,
@@ -94,3 +96,21 @@ def test_room_tree_finds_the_least_room_that_is_enough():
 def test_empty_table_gives_no_rows(docs):
     assert pack_documents(docs.limit(0)).count() == 0
     assert token_matrix(docs.limit(0)).count() == 0
+
+
+def test_new_words_reach_the_tokenizer_together():
+    encode = WordEncoder(tokenizer_path())
+    tokenizer, given = encode.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Recorder()
+    # Made-up words, some with marks, digits, accents or capitals.
+    words = ["".join(p) for p in product("bdfg", "aeiou", "lmnrst", "aeiou")]
+    texts = [" ".join(words), "Don't stop: naïve B2B words, " + " ".join(words[::-1]), "", None]
+    got = [ids.tolist() for ids in encode(pa.array(texts))]
+    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(given) < len(words) / 10
